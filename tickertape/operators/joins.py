@@ -1,0 +1,25 @@
+"""Join helpers: broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension-side row limit for an explicit broadcast. Sides above it are
+# joined by shuffle, and adaptive execution may still broadcast them at run
+# time when their measured size is small.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` with a broadcast hint when it holds at most `max_rows` rows.
+
+    The row count is measured (one small job over the dimension table), so the
+    hint is never given to a side that has grown with the data.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
