@@ -1,25 +1,33 @@
-"""Join helpers: broadcasting only sides whose size has been checked."""
+"""Join helpers: broadcasting only sides whose size has been checked.
+
+Dimension joins (feed registry, ticker universe) are written as plain joins:
+Spark broadcasts a side statically only when its file-based size estimate is
+below `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution converts
+a join to a broadcast at run time only from the measured size of the
+finished shuffle stage. No side that grows with the data is hinted blindly.
+Where a small side is needed as a literal table (tagging patterns), it is
+collected with an explicit row bound and turned into a local relation.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension-side row limit for an explicit broadcast. Sides above it are
-# joined by shuffle, and adaptive execution may still broadcast them at run
-# time when their measured size is small.
-BROADCAST_ROW_LIMIT = 2_000_000
-
+# Largest side collected to the driver and broadcast as a local relation.
+LOCAL_ROW_LIMIT = 200_000
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` with a broadcast hint when it holds at most `max_rows` rows.
 
-    The row count is measured (one small job over the dimension table), so the
-    hint is never given to a side that has grown with the data.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def collect_bounded(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT):
+    """All rows of `df` when it has at most `max_rows`, else None (one job)."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def local_broadcast(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFrame | None:
+    """`df` materialised as a broadcast local relation when it is small enough,
+    else None. The side is computed once; the join does not recompute it."""
+    rows = collect_bounded(df, max_rows)
+    if rows is None:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

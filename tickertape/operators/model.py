@@ -4,7 +4,8 @@ target = 1 when ret_1d > 0, else 0 (a flat return is 0). The model is a
 one-feature logistic regression minimising the summed log loss plus w^2 / 2,
 with an unpenalised intercept and an unscaled feature. MLlib's objective is
 the mean log loss plus regParam / 2 * w^2, so regParam = 1 / n gives exactly
-this objective; MLlib fits it with distributed gradient aggregation.
+this objective. The fit runs on the (sentiment, target) counts as row
+weights, which give the same objective over far fewer rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import LOCAL_ROW_LIMIT, collect_bounded
 from .ranking import running_totals
 
 SPLIT_SEED = 42
@@ -51,15 +53,27 @@ class DirectionModel:
 
 
 def fit_direction_model(rows: DataFrame, l2: float = 1.0, tol: float = 1e-12, max_iter: int = 500) -> DirectionModel:
-    """Fit target on sentiment over `rows` (each row counts once)."""
-    data = VectorAssembler(inputCols=["sentiment"], outputCol="features").transform(
-        rows.select(F.col("sentiment").cast("double").alias("sentiment"), F.col("target").cast("double").alias("label"))
-    )
-    n = data.count()
+    """Fit target on sentiment over `rows` (each row counts once).
+
+    The log loss depends on the rows only through how often each
+    (sentiment, target) pair occurs, so the fit runs on that weighted table:
+    exact, and as small as the number of distinct scores. When the table is
+    small (bounded check) it is fitted as a local relation.
+    """
+    grouped = rows.groupBy(
+        F.col("sentiment").cast("double").alias("sentiment"), F.col("target").cast("double").alias("label")
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    local = collect_bounded(grouped, LOCAL_ROW_LIMIT)
+    if local is not None:
+        grouped = rows.sparkSession.createDataFrame(local, grouped.schema)
+        n = int(sum(r.weight for r in local))
+    else:
+        n = int(grouped.agg(F.sum("weight")).first()[0] or 0)
     if n == 0:
         return DirectionModel(float("nan"), float("nan"), 0)
+    data = VectorAssembler(inputCols=["sentiment"], outputCol="features").transform(grouped)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=l2 / n, elasticNetParam=0.0,
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=l2 / n, elasticNetParam=0.0,
         standardization=False, fitIntercept=True, tol=tol, maxIter=max_iter, family="binomial",
     )
     fitted = lr.fit(data)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.values import is_present, safe_double, safe_long
 from ..sources.tables import PRICE_INPUT_COLUMNS, require_columns
-from .joins import broadcast_if_small
 
 PRICE_FIELDS = ("open", "high", "low", "close")
 STORED_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
@@ -78,11 +77,11 @@ def scan_price_bars(
 
     One row per (ticker, date): the usable bar with the earliest fetch time,
     cleaned. The date filter reaches the Parquet scan; the universe is a
-    semi-join against the (size-checked) dictionary symbols.
+    semi-join against the dictionary symbols.
     """
     require_columns(bars, PRICE_INPUT_COLUMNS, "price input")
     windowed = bars.where(_in_window(as_of, lookback_days))
-    known = windowed.join(broadcast_if_small(universe(dictionary)), "ticker", "left_semi")
+    known = windowed.join(universe(dictionary), "ticker", "left_semi")
     cleaned = clean_prices(known)
     first = cleaned.groupBy("ticker", "date").agg(
         F.min_by(F.struct(*[c for c in STORED_COLUMNS if c not in ("ticker", "date")]), F.col("fetched_at")).alias("b")
@@ -109,7 +108,7 @@ def rejected_price_bars(
     """Landed bars the ingest does not store, each with the first reason that applies:
     unknown_ticker, outside_window, missing_price, then duplicate."""
     known = universe(dictionary).select("ticker", F.lit(True).alias("_known"))
-    flagged = bars.join(broadcast_if_small(known), "ticker", "left").select(
+    flagged = bars.join(known, "ticker", "left").select(
         "ticker",
         "date",
         "fetched_at",
@@ -152,7 +151,7 @@ def revised_price_bars(
     least one later copy's close differs from the kept one.
     """
     windowed = bars.where(_in_window(as_of, lookback_days))
-    known = windowed.join(broadcast_if_small(universe(dictionary)), "ticker", "left_semi")
+    known = windowed.join(universe(dictionary), "ticker", "left_semi")
     cleaned = clean_prices(known)
     kept = cleaned.groupBy("ticker", "date").agg(
         F.min("fetched_at").alias("kept_fetched_at"),

@@ -85,22 +85,21 @@ class Lexicon:
     """Valences and word modifiers, read once into plan literals."""
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
-        lex = _collect_bounded(
+        rows = _collect_bounded(
             lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull())
-            .select(F.lower("token").alias("token"), "valence").dropDuplicates(["token"]),
-            "lexicon",
-        )
-        mods = _collect_bounded(
-            modifiers.where(F.col("token").isNotNull()).select(F.lower("token").alias("token"), "kind", "weight"),
-            "word modifier table",
+            .select(F.lower("token").alias("token"), F.lit("valence").alias("kind"), F.col("valence").alias("weight"))
+            .unionByName(
+                modifiers.where(F.col("token").isNotNull())
+                .select(F.lower("token").alias("token"), "kind", "weight")
+            ),
+            "lexicon and word modifier tables",
         )
+        field_of = {"valence": "valence", "booster": "degree", "dampener": "degree", "negator": "negator", "contrast": "contrast"}
         words: dict = {}
-        for r in lex:
-            words.setdefault(r.token, {})["valence"] = r.valence
-        for r in mods:
-            field = {"booster": "degree", "dampener": "degree", "negator": "negator", "contrast": "contrast"}.get(r.kind)
-            if field:
-                words.setdefault(r.token, {})[field] = r.weight
+        for r in rows:
+            field = field_of.get(r.kind)
+            if field and field not in words.setdefault(r.token, {}):
+                words[r.token][field] = r.weight
         self.words = _word_map(words)
 
     def score(self, df: DataFrame, text_col: str = "text", out_col: str = "sentiment") -> DataFrame:

@@ -254,28 +254,3 @@ SELECT url, arg_min(title, (fetched_at, feed_url, entry_pos)) AS first_title,
        CAST(count(DISTINCT title) AS BIGINT) AS n_titles
 FROM mapped GROUP BY url HAVING count(DISTINCT title) >= 2
 """
-
-ORACLE_SQL = {
-    "ingest_price_bars": STORED_PRICE_BARS_SQL,
-    "scan_price_bars": WINDOWED_PRICE_BARS_SQL,
-    "latest_prices": LATEST_VNTX_BARS_SQL,
-    "clean_prices": CLEAN_PRICES_SQL,
-    "rejected_price_bars": REJECTED_PRICE_BARS_SQL,
-    "revised_price_bars": REVISED_PRICE_BARS_SQL,
-    "explode_tickers": EXPLODE_TICKERS_SQL,
-    "build_forward_returns": FORWARD_RETURNS_SQL,
-    "returns_preview": RETURNS_PREVIEW_SQL,
-    "asof_backward": ASOF_BACKWARD_SQL,
-    "asof_forward": ASOF_FORWARD_SQL,
-    "returns_run_metrics": RETURNS_RUN_METRICS_SQL,
-    "articles_by_source": ARTICLES_BY_SOURCE_SQL,
-    "tagged_count": TAGGED_COUNT_SQL,
-    "latest_articles": LATEST_ARTICLES_SQL,
-    "latest_tagged": LATEST_TAGGED_SQL,
-    "mention_counts_by_ticker_day": MENTION_COUNTS_SQL,
-    "coverage_report": COVERAGE_REPORT_SQL,
-    "correct_timestamps": CORRECTED_TIMESTAMPS_SQL,
-    "normalize_text": NORMALIZED_TEXT_SQL,
-    "tag_tickers": TAGGED_TICKERS_SQL,
-    "url_title_conflicts": URL_TITLE_CONFLICTS_SQL,
-}
