@@ -31,3 +31,18 @@ def local_broadcast(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFrame
     if rows is None:
         return None
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """`df` spread over at least the cluster's default parallelism.
+
+    Row-local CPU-heavy work (text normalisation, sentiment scoring, XML
+    parsing) runs one task per input split, and a small file written as one
+    row group is a single split. Such an input is redistributed round-robin
+    first; inputs already split at least that finely (any large table) are
+    returned unchanged, so they are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

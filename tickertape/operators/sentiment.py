@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WHITESPACE_RUN, scoring_text
 from ..sources.tables import require_columns
+from .joins import spread_for_cpu
 from .returns import tagged_articles, ticker_items
 
 # Rule constants of the scorer.
@@ -170,7 +171,7 @@ def score_article_sentiment(articles: DataFrame, lexicon: DataFrame, modifiers:
     """The sentiment dataset: one row per tagged, dated article with its
     scoring text and score."""
     scorer = Lexicon(lexicon, modifiers)
-    rows = tagged_articles(articles).select(
+    rows = spread_for_cpu(tagged_articles(articles)).select(
         F.col("id").alias("article_id"), "title", "summary", "tickers", "published_at",
         scoring_text(F.col("title"), F.col("summary")).alias("text"),
     )
