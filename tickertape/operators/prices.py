@@ -58,8 +58,9 @@ def window_bounds(as_of: dt.date, lookback_days: int):
 
 
 def universe(dictionary: DataFrame) -> DataFrame:
-    """Distinct dictionary symbols, compared case-sensitively."""
-    return dictionary.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    """Dictionary symbols, compared case-sensitively (the ticker is the
+    dictionary's key, so each appears once)."""
+    return dictionary.select("ticker").where(F.col("ticker").isNotNull())
 
 
 def _in_window(as_of: dt.date, lookback_days: int):
@@ -83,10 +84,12 @@ def scan_price_bars(
     windowed = bars.where(_in_window(as_of, lookback_days))
     known = windowed.join(universe(dictionary), "ticker", "left_semi")
     cleaned = clean_prices(known)
-    first = cleaned.groupBy("ticker", "date").agg(
-        F.min_by(F.struct(*[c for c in STORED_COLUMNS if c not in ("ticker", "date")]), F.col("fetched_at")).alias("b")
-    )
-    return first.select("ticker", "date", "b.*")
+    # Rows equal in (ticker, date, fetched_at) are copies, so taking each field
+    # at the earliest fetch time yields one whole bar; per-field min_by keeps
+    # fixed-width buffers, so Spark uses hash aggregation with map-side combine.
+    fields = [c for c in STORED_COLUMNS if c not in ("ticker", "date")]
+    first = cleaned.groupBy("ticker", "date").agg(*[F.min_by(c, "fetched_at").alias(c) for c in fields])
+    return first.select(*STORED_COLUMNS)
 
 
 ingest_price_bars = scan_price_bars

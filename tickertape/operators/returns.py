@@ -175,12 +175,17 @@ def _any_return(horizons: Sequence[int]):
     return cond
 
 
-def build_forward_returns(articles: DataFrame, prices: DataFrame, price_col: str = "close") -> DataFrame:
+def build_forward_returns(articles: DataFrame, prices: DataFrame, price_col: str = "close", pairs=None) -> DataFrame:
     """The returns dataset: one row per tagged, dated article and ticker item
     (repeats kept) with p0 and 1-, 2- and 5-day forward returns; rows without
-    a base bar, with a zero base, or with no return at any horizon are dropped."""
+    a base bar, with a zero base, or with no return at any horizon are dropped.
+
+    `pairs`, an optional Observation, receives the number of article-ticker
+    rows considered (as "rows") when the result is computed."""
     horizons = DEFAULT_HORIZONS
     rows = dated_article_tickers(articles, "title", "summary")
+    if pairs is not None:
+        rows = rows.observe(pairs, F.count(F.lit(1)).alias("rows"))
     priced = _priced_rows(rows, prices, horizons, price_col).where(_any_return(horizons))
     return priced.select(
         F.col("id").alias("article_id"),

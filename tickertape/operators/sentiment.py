@@ -202,10 +202,15 @@ def sentiment_by_ticker_day(scored: DataFrame) -> DataFrame:
     )
 
 
-def build_model_dataset(returns: DataFrame, scored: DataFrame, require=("sentiment", "ret_1d")) -> DataFrame:
+def build_model_dataset(returns: DataFrame, scored: DataFrame, require=("sentiment", "ret_1d"), before=None) -> DataFrame:
     """Returns rows with their article's sentiment; rows missing sentiment or
-    any column in `require` are dropped. Repeated returns rows stay repeated."""
+    any column in `require` are dropped. Repeated returns rows stay repeated.
+
+    `before`, an optional Observation, receives the joined row count before
+    dropping missing values (as "rows")."""
     require_columns(returns, ("article_id",), "returns input")
     require_columns(scored, ("article_id",), "sentiment input")
     joined = returns.join(scored.select("article_id", "sentiment"), "article_id", "inner")
+    if before is not None:
+        joined = joined.observe(before, F.count(F.lit(1)).alias("rows"))
     return joined.select(*returns.columns, "sentiment").dropna(subset=list(require))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -30,7 +30,7 @@ from ..sources.tables import (
     read_table,
     require_columns as check_columns,
     save_dataset,
-    table_path,
+    write_counted,
 )
 from ..streaming import ingest as streams
 
@@ -86,9 +86,7 @@ def ingest_price_bars(spark, tables_dir):
     candidates = stored_prices(spark, tables_dir)
     store = AppendOnlyTable(spark, f"{new_run_dir(spark, 'prices')}/prices", schemas.PRICES)
     store.append(prices.new_price_bars(candidates, store.read()), store.next_batch_id())
-    stored = store.read()
-    _report("ingest_price_bars", inserted=stored.count())
-    return stored
+    return store.read()
 
 
 def scan_price_bars(spark, tables_dir):
@@ -122,9 +120,10 @@ def stream_price_bars(spark, tables_dir):
 
 def load_ticker_dictionary(spark, tables_dir):
     validated = dictionary_source.load_ticker_dictionary(_t(spark, tables_dir, "ticker_dictionary"))
-    invalid = dictionary_source.invalid_entries(validated).collect()
-    if invalid:
-        log.warning("ticker dictionary: %d entries can never match: %s", len(invalid), [r.ticker for r in invalid])
+    invalid = dictionary_source.invalid_entries(validated)
+    sample = [r.ticker for r in invalid.limit(20).collect()]
+    if sample:
+        log.warning("ticker dictionary: entries that can never match, e.g. %s", sample)
     return validated
 
 
@@ -145,9 +144,6 @@ def _write_tags(spark, articles: DataFrame, changes: DataFrame, name: str) -> Da
     run = new_run_dir(spark, name)
     stored_changes = save_dataset(changes, f"{run}/tag_changes")
     save_dataset(tagging.apply_tags(articles, stored_changes), f"{run}/articles")
-    processed = stored_changes.count()
-    updated = stored_changes.where("changed").count()
-    _report(name, processed=processed, updated=updated)
     return stored_changes
 
 
@@ -261,9 +257,7 @@ def ingest_news_entries(spark, tables_dir):
     store = _article_store(spark, tables_dir, "entries")
     batch = store.next_batch_id()
     store.append(ingest.new_articles(entries, _t(spark, tables_dir, "feed_registry"), store.read()), batch)
-    appended = store.appended()
-    _report("ingest_news_entries", inserted=appended.count())
-    return appended
+    return store.appended()
 
 
 def rejected_entries(spark, tables_dir):
@@ -322,10 +316,15 @@ def stream_feed_payloads(spark, tables_dir):
 # -- returns --------------------------------------------------------------------
 
 def build_forward_returns(spark, tables_dir):
-    """Build and store the returns dataset (replacing any earlier copy); return it."""
-    stored = save_dataset(_returns(spark, tables_dir), f"{new_run_dir(spark, 'returns')}/returns")
-    _report("build_forward_returns", built=stored.count())
-    return stored
+    """Build and store the returns dataset (replacing any earlier copy); return it.
+    Built rows and dropped article-ticker rows are reported."""
+    pairs = Observation()
+    rets = returns.build_forward_returns(_t(spark, tables_dir, "articles"), stored_prices(spark, tables_dir), pairs=pairs)
+    path = f"{new_run_dir(spark, 'returns')}/returns"
+    built = write_counted(rets, path)
+    considered = int(pairs.get.get("rows", 0))
+    _report("build_forward_returns", pairs=considered, built=built, dropped=considered - built)
+    return spark.read.schema(schemas.RETURNS).parquet(path)
 
 
 def returns_run_metrics(spark, tables_dir):
@@ -353,9 +352,7 @@ def forward_returns_at_horizons(spark, tables_dir):
 # -- sentiment and the model dataset ------------------------------------------------
 
 def score_article_sentiment(spark, tables_dir):
-    stored = save_dataset(_scored(spark, tables_dir), f"{new_run_dir(spark, 'sentiment')}/sentiment")
-    _report("score_article_sentiment", scored=stored.count())
-    return stored
+    return save_dataset(_scored(spark, tables_dir), f"{new_run_dir(spark, 'sentiment')}/sentiment")
 
 
 def sentiment_label(spark, tables_dir):
@@ -369,9 +366,12 @@ def sentiment_by_ticker_day(spark, tables_dir):
 def build_model_dataset(spark, tables_dir):
     rets = _returns(spark, tables_dir)
     check_columns(rets, ARTICLE_KEY_COLUMNS, "returns input")
-    stored = save_dataset(sentiment.build_model_dataset(rets, _scored(spark, tables_dir)), f"{new_run_dir(spark, 'model')}/model_dataset")
-    _report("build_model_dataset", kept=stored.count())
-    return stored
+    before = Observation()
+    model_rows = sentiment.build_model_dataset(rets, _scored(spark, tables_dir), before=before)
+    path = f"{new_run_dir(spark, 'model')}/model_dataset"
+    after = write_counted(model_rows, path)
+    _report("build_model_dataset", before=int(before.get.get("rows", 0)), after=after)
+    return spark.read.schema(schemas.MODEL_DATASET).parquet(path)
 
 
 def save_and_load_datasets(spark, tables_dir):

@@ -6,11 +6,15 @@ columns drift fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 
+log = logging.getLogger(__name__)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -39,10 +43,23 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", **writer_options) -> int:
+    """Write `df` to `path` and return the number of rows written, observed
+    during the write itself (no second pass over the data)."""
+    observation = Observation()
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    for key, value in writer_options.items():
+        writer = writer.option(key, value)
+    writer.parquet(path)
+    rows = int(observation.get.get("rows", 0))
+    log.info("wrote %d rows to %s", rows, path)
+    return rows
+
+
 def save_dataset(df: DataFrame, path: str) -> DataFrame:
     """Write `df` to `path`, replacing any earlier copy (also when empty), and
-    return the stored rows read back."""
-    df.write.mode("overwrite").parquet(path)
+    return the stored rows read back. The written row count is logged."""
+    write_counted(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
