@@ -155,3 +155,41 @@ def test_running_totals_match_cumsum(spark):
         got = sorted((r.v, r._running) for r in out if r.g == g)
         assert [c for _, c in got] == list(range(1, len(got) + 1))
     assert not math.isnan(out[0].v)
+
+
+def test_statistics_match_duckdb_on_model_dataset(spark, sf001):
+    import duckdb
+
+    from tickertape.plans import jobs
+
+    model_df = jobs.materialized_model(spark, sf001, "stats-check")
+    path = model_df.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW m AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(
+        """CREATE VIEW c AS
+           SELECT h AS horizon, sentiment, CASE h WHEN 1 THEN ret_1d WHEN 2 THEN ret_2d ELSE ret_5d END AS ret,
+                  CASE WHEN sentiment > 0 THEN 'Positive' WHEN sentiment < 0 THEN 'Negative' ELSE 'Neutral' END AS label
+           FROM m, (VALUES (1), (2), (5)) v(h)
+           WHERE sentiment IS NOT NULL
+             AND (CASE h WHEN 1 THEN ret_1d WHEN 2 THEN ret_2d ELSE ret_5d END) IS NOT NULL"""
+    )
+    cases = stats.complete_cases_by_horizon(model_df)
+    box = by_key(stats.return_box_stats(cases).collect(), "horizon", "sentiment_label")
+    for h, label, n, q1, med, q3 in con.execute(
+        "SELECT horizon, label, count(*), quantile_cont(ret, 0.25), quantile_cont(ret, 0.5), quantile_cont(ret, 0.75) "
+        "FROM c GROUP BY ALL"
+    ).fetchall():
+        row = box[(h, label)]
+        assert row.n == n and (row.q1, row.median, row.q3) == pytest.approx((q1, med, q3), abs=1e-12)
+    ci = by_key(stats.return_mean_ci(cases).collect(), "horizon", "sentiment_label")
+    for h, label, mean, sd, n in con.execute("SELECT horizon, label, avg(ret), stddev_samp(ret), count(*) FROM c GROUP BY ALL").fetchall():
+        assert ci[(h, label)].mean_ret == pytest.approx(mean, abs=1e-12)
+        assert ci[(h, label)].ci_half == pytest.approx(1.96 * sd / math.sqrt(n), abs=1e-12)
+    corr = by_key(stats.sentiment_correlation(cases).collect(), "horizon")
+    trend = by_key(stats.sentiment_trend(cases).where("point = 0").collect(), "horizon")
+    for h, r, slope, intercept in con.execute(
+        "SELECT horizon, corr(sentiment, ret), regr_slope(ret, sentiment), regr_intercept(ret, sentiment) FROM c GROUP BY ALL"
+    ).fetchall():
+        assert corr[(h,)].pearson_r == pytest.approx(r, abs=1e-9)
+        assert trend[(h,)].slope == pytest.approx(slope, abs=1e-9) and trend[(h,)].intercept == pytest.approx(intercept, abs=1e-9)

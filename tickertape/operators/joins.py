@@ -42,7 +42,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     first; inputs already split at least that finely (any large table) are
     returned unchanged, so they are never shuffled for this.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) leave the layout to Spark.
+        return df
+    return df.repartition(target) if splits < target else df

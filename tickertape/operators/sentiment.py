@@ -45,8 +45,9 @@ MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
 # Largest lexicon or modifier table the scorer reads into its plan. Published
-# sentiment lexicons hold a few thousand words.
-MAX_LEXICON_ENTRIES = 200_000
+# sentiment lexicons hold a few thousand words; a lookup in a map literal
+# scans its keys, so the bound also caps the cost per token.
+MAX_LEXICON_ENTRIES = 20_000
 
 _EDGE_NON_WORD = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
