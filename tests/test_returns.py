@@ -11,6 +11,7 @@ from tickertape.operators import returns
 D = dt.date
 T = dt.datetime
 
+# Made-up closes and articles for the test (October 2025; the 3rd is a Friday).
 CLOSES = {
     "AAPL": {1: 100.0, 2: 102.0, 3: 101.0, 6: 104.0, 7: 103.0, 8: 106.0},
     "MSFT": {2: 200.0, 3: 190.0},

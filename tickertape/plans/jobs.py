@@ -143,7 +143,7 @@ def _write_tags(spark, articles: DataFrame, changes: DataFrame, name: str) -> Da
     """Write the changed rows' tags into a new article snapshot; return the changes as stored."""
     run = new_run_dir(spark, name)
     stored_changes = save_dataset(changes, f"{run}/tag_changes")
-    save_dataset(tagging.apply_tags(articles, stored_changes), f"{run}/articles")
+    save_dataset(tagging.apply_tags(articles, stored_changes.select("id", "tickers", "changed")), f"{run}/articles")
     return stored_changes
 
 
@@ -161,8 +161,9 @@ def retag_all_articles(spark, tables_dir):
 
 def enrich_articles_batch(spark, tables_dir, n: int = 1000):
     articles = _t(spark, tables_dir, "articles")
-    processed = tagging.enrich(articles, _t(spark, tables_dir, "ticker_dictionary"), limit=n).select("id", "tickers", "changed")
-    return _write_tags(spark, articles, processed, "enrich-batch")
+    processed = tagging.enrich(articles, _t(spark, tables_dir, "ticker_dictionary"), limit=n)
+    written = _write_tags(spark, articles, processed.select("id", "tickers", "changed", "found"), "enrich-batch")
+    return written.select("id", F.col("found").alias("tickers"), "changed")
 
 
 def enrich_run_metrics(spark, tables_dir):
