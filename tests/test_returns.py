@@ -109,3 +109,19 @@ def test_run_metrics_add_up(spark, prices):
 def test_no_nested_loop_or_cartesian_join(spark, prices):
     plan = returns.build_forward_returns(article_frame(spark, ARTICLES), prices)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_excess_returns_against_hand_index(spark, prices):
+    rets = returns.build_forward_returns(article_frame(spark, ARTICLES), prices)
+    out = {(r.article_id, r.ticker, r.horizon): r for r in returns.excess_forward_returns(rets, prices).collect()}
+    # Daily returns by date: AAPL every bar; MSFT on the 3rd; TSLA has a zero base on the 3rd.
+    daily = {2: [0.02], 3: [-1 / 102, -0.05], 6: [3 / 101], 7: [-1 / 104], 8: [3 / 103]}
+    level, levels = 1.0, {1: 1.0}
+    for day in (2, 3, 6, 7, 8):
+        level *= 1 + sum(daily[day]) / len(daily[day])
+        levels[day] = level
+    r = out[(1, "AAPL", 1)]
+    assert r.market_ret == pytest.approx(levels[3] / levels[2] - 1)
+    assert r.excess_ret == pytest.approx(-1 / 102 - (levels[3] / levels[2] - 1))
+    assert out[(2, "AAPL", 5)].market_ret == pytest.approx(levels[8] / levels[3] - 1)
+    assert (1, "MSFT", 2) not in out

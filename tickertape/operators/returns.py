@@ -248,3 +248,48 @@ def returns_run_metrics(articles: DataFrame, prices: DataFrame, price_col: str =
 def returns_preview(returns: DataFrame, n: int = 10) -> DataFrame:
     """The first rows of the returns dataset in stored order (ticker, published_at, article_id)."""
     return returns.orderBy("ticker", "published_at", "article_id").limit(n)
+
+
+# -- market-adjusted returns ------------------------------------------------------
+
+def market_index(prices: DataFrame, price_col: str = "close") -> DataFrame:
+    """Equal-weighted universe index: date, market_return (mean of the tickers'
+    returns since their previous bar) and level (cumulative product of
+    1 + market_return, 1.0 before the first return).
+
+    Daily returns use windows partitioned by ticker; the cumulative level runs
+    over the per-date table, which has one row per trading day whatever the
+    size of the data.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    daily = prices.select(
+        "date", simple_return(F.col(price_col), F.lag(price_col).over(by_date)).alias("r")
+    ).where(F.col("r").isNotNull() & ~F.isnan("r"))
+    market = daily.groupBy("date").agg(F.avg("r").alias("market_return"))
+    dates = prices.select("date").distinct()
+    per_day = dates.join(market, "date", "left").fillna(0.0, ["market_return"])
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(
+        "date", "market_return", F.exp(F.sum(F.log1p("market_return")).over(running)).alias("level")
+    )
+
+
+def excess_forward_returns(returns: DataFrame, prices: DataFrame, horizons=DEFAULT_HORIZONS, price_col: str = "close") -> DataFrame:
+    """Forward returns net of the equal-weighted universe over the same bars:
+    one row per returns row and horizon with a return, with article_id,
+    ticker, horizon, p0_date, pn_date, ret, market_ret = level(pN) / level(p0)
+    - 1 and excess_ret = ret - market_ret."""
+    index = market_index(prices, price_col).select("date", "level")
+    per_horizon = F.array(
+        *[F.struct(F.lit(h).alias("horizon"), F.col(f"p{h}_date").alias("pn_date"), F.col(f"ret_{h}d").alias("ret"))
+          for h in horizons]
+    )
+    rows = returns.select("article_id", "ticker", "p0_date", F.inline(per_horizon)).where(F.col("ret").isNotNull())
+    base = index.select(F.col("date").alias("p0_date"), F.col("level").alias("level0"))
+    later = index.select(F.col("date").alias("pn_date"), F.col("level").alias("leveln"))
+    joined = rows.join(base, "p0_date", "left").join(later, "pn_date", "left")
+    market = F.try_divide(F.col("leveln"), F.col("level0")) - 1
+    return joined.select(
+        "article_id", "ticker", "horizon", "p0_date", "pn_date", "ret",
+        market.alias("market_ret"), (F.col("ret") - market).alias("excess_ret"),
+    )

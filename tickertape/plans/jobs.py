@@ -346,6 +346,13 @@ def asof_forward(spark, tables_dir):
     return returns.asof_forward(pairs, stored_prices(spark, tables_dir), (1, 2, 5))
 
 
+def excess_forward_returns(spark, tables_dir):
+    """Forward returns net of the equal-weighted universe return over the same bars."""
+    bars = stored_prices(spark, tables_dir)
+    rets = returns.build_forward_returns(_t(spark, tables_dir, "articles"), bars)
+    return returns.excess_forward_returns(rets, bars)
+
+
 def forward_returns_at_horizons(spark, tables_dir):
     return returns.forward_returns_at_horizons(_t(spark, tables_dir, "articles"), stored_prices(spark, tables_dir), (1, 3, 10, 30))
 
