@@ -36,13 +36,6 @@ def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast `df`'s columns to `schema` (StructType or DDL), in its order."""
-    if isinstance(schema, str):
-        schema = schemas.struct(schema)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", **writer_options) -> int:
     """Write `df` to `path` and return the number of rows written, observed
     during the write itself (no second pass over the data)."""
