@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from tickertape.functions.text import scoring_text
 from tickertape.operators import sentiment
 from tickertape.sources.tables import read_table
 
@@ -120,3 +121,19 @@ def test_labels(spark):
     df = spark.createDataFrame([(1, 0.2), (2, -0.1), (3, 0.0), (4, None)], "article_id bigint, sentiment double")
     got = {r.article_id: r.sentiment_label for r in sentiment.sentiment_label(df).collect()}
     assert got == {1: "Positive", 2: "Negative", 3: "Neutral", 4: "Neutral"}
+
+
+def test_table_path_equals_plan_path(spark, sf001):
+    articles = read_table(spark, sf001, "articles")
+    lex, mods = read_table(spark, sf001, "lexicon"), read_table(spark, sf001, "word_modifiers")
+    texts = articles.where("published_at IS NOT NULL").select(
+        "id", scoring_text(articles["title"], articles["summary"]).alias("text")
+    )
+    extra = spark.createDataFrame([(-1, text) for text, _ in CASES] + [(-2, None)], "id bigint, text string")
+    texts = texts.unionByName(extra)
+    in_plan = sentiment.Lexicon(lex, mods)
+    by_table = sentiment.Lexicon(lex, mods, max_in_plan=0)
+    assert in_plan.in_plan and not by_table.in_plan
+    a = sorted((r.id, r.text or "", r.sentiment) for r in in_plan.score(texts).collect())
+    b = sorted((r.id, r.text or "", r.sentiment) for r in by_table.score(texts).collect())
+    assert a == b

@@ -21,9 +21,10 @@ s is the sum; when s is not 0 it gains 0.292 in magnitude per "!" (at most
 text holds no lexicon word.
 
 Design. The lexicon and modifier tables are parameters of the scorer, small
-and of fixed size, so they are read once (with a checked bound) into map
-literals of the plan. Each article is then scored inside its own row with
-higher-order array functions: no explode, no shuffle, no Python.
+and of fixed size. Up to a checked bound they are read once into a map
+literal of the plan, and each article is scored inside its own row with
+higher-order array functions: no explode, no shuffle, no Python. A larger
+lexicon is joined as a table instead (see `Lexicon`).
 """
 
 from __future__ import annotations
@@ -44,21 +45,14 @@ EXCLAMATION_GAIN = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
-# Largest lexicon or modifier table the scorer reads into its plan. Published
-# sentiment lexicons hold a few thousand words; a lookup in a map literal
-# scans its keys, so the bound also caps the cost per token.
+# Largest lexicon (with modifiers) read into the plan. A lookup in a map
+# literal scans its keys, so the bound also caps the cost per token; larger
+# lexicons are joined as a table.
 MAX_LEXICON_ENTRIES = 20_000
 
 _EDGE_NON_WORD = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"{what} holds more than {MAX_LEXICON_ENTRIES} entries")
-    return rows
-
-
 WORD_INFO = "struct<valence:double, degree:double, negator:double, contrast:double>"
 
 
@@ -83,29 +77,75 @@ def _word_map(words: dict) -> Column:
     return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
+def _compound(total, has_words, bangs):
+    emphasis = bangs * EXCLAMATION_GAIN
+    s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
+    return F.when(has_words, F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)).otherwise(F.lit(0.0))
+
+
+def _context_value(valence, all_caps, mixed, pos, words, contrast_at, contrast_weight):
+    """One lexicon word's value from its neighbours in `words`, an array of
+    (pos, degree, negator) structs of the same text."""
+    scales = F.array(*[F.lit(x) for x in DISTANCE_SCALES])
+    v = F.when(mixed & all_caps, F.when(valence > 0, valence + ALL_CAPS_GAIN).otherwise(valence - ALL_CAPS_GAIN)).otherwise(valence)
+
+    def context_step(acc, k):
+        prev = F.get(F.filter(words, lambda w: w["pos"] == pos - k), 0)
+        degree = F.coalesce(prev["degree"], F.lit(0.0)) * F.element_at(scales, k)
+        boosted = acc + F.when(acc < 0, -degree).otherwise(degree)
+        return boosted * F.coalesce(prev["negator"], F.lit(1.0))
+
+    v = F.aggregate(F.sequence(F.lit(1), F.lit(len(DISTANCE_SCALES))), v, context_step)
+    position = (
+        F.when(contrast_at.isNull(), F.lit(1.0))
+        .when(pos < contrast_at, F.lit(BEFORE_CONTRAST))
+        .when(pos > contrast_at, contrast_weight)
+        .otherwise(F.lit(1.0))
+    )
+    return v * position
+
+
 class Lexicon:
-    """Valences and word modifiers, read once into plan literals."""
-
-    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
-        rows = _collect_bounded(
-            lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull())
-            .select(F.lower("token").alias("token"), F.lit("valence").alias("kind"), F.col("valence").alias("weight"))
-            .unionByName(
-                modifiers.where(F.col("token").isNotNull())
-                .select(F.lower("token").alias("token"), "kind", "weight")
-            ),
-            "lexicon and word modifier tables",
+    """Valences and word modifiers.
+
+    A lexicon of at most `max_in_plan` entries (checked) is read once into a
+    map literal and each text is scored inside its own row. A larger one stays
+    a table: tokens are exploded, hash-joined to it (keeping only lexicon and
+    modifier words) and regrouped per text, at the cost of one shuffle of
+    those words and one join back to the texts.
+    """
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame, max_in_plan: int = MAX_LEXICON_ENTRIES):
+        entries = lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
+            F.lower("token").alias("token"), F.lit("valence").alias("kind"), F.col("valence").alias("weight")
+        ).unionByName(
+            modifiers.where(F.col("token").isNotNull()).select(F.lower("token").alias("token"), "kind", "weight")
         )
         field_of = {"valence": "valence", "booster": "degree", "dampener": "degree", "negator": "negator", "contrast": "contrast"}
+        self.table = entries.groupBy("token").agg(
+            *[
+                F.first(F.when(F.col("kind").isin(*[k for k, v in field_of.items() if v == f]), F.col("weight")), ignorenulls=True).alias(f)
+                for f in ("valence", "degree", "negator", "contrast")
+            ]
+        )
+        rows = entries.limit(max_in_plan + 1).collect()
+        self.in_plan = len(rows) <= max_in_plan
         words: dict = {}
-        for r in rows:
-            field = field_of.get(r.kind)
-            if field and field not in words.setdefault(r.token, {}):
-                words[r.token][field] = r.weight
+        if self.in_plan:
+            for r in rows:
+                field = field_of.get(r.kind)
+                if field and field not in words.setdefault(r.token, {}):
+                    words[r.token][field] = r.weight
         self.words = _word_map(words)
 
     def score(self, df: DataFrame, text_col: str = "text", out_col: str = "sentiment") -> DataFrame:
-        """`df` with `out_col`: the sentiment in [-1, 1] of `text_col`.
+        """`df` with `out_col`: the sentiment in [-1, 1] of `text_col`."""
+        if self.in_plan:
+            return self._score_in_plan(df, text_col, out_col)
+        return self._score_by_join(df, text_col, out_col)
+
+    def _score_in_plan(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        """Row-local scoring with the lexicon as a map literal.
 
         Per-text values (tokens, case mix, first contrast word) are computed
         once per row in one projection, then each token is valued by a
@@ -167,6 +207,47 @@ class Lexicon:
         scored = summed.withColumn(out_col, F.when(F.col("_has"), compound).otherwise(F.lit(0.0)))
         return scored.drop("_stripped", "_info", "_mixed", "_contrast_at", "_contrast_weight", "_values", "_total", "_has", "_bangs")
 
+    def _score_by_join(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        """Scoring with the lexicon as a table (for lexicons too large for the plan)."""
+        text = F.col(text_col)
+        keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+            "_mixed", text.rlike(r"\p{Lu}") & text.rlike(r"\p{Ll}")
+        ).withColumn(
+            "_bangs", F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
+        ).checkpoint(eager=True)
+        tokens = keyed.select(
+            "_row", "_mixed", F.posexplode(F.split(text, WHITESPACE_RUN)).alias("pos", "raw")
+        ).withColumn("stripped", F.regexp_replace("raw", _EDGE_NON_WORD, ""))
+        annotated = tokens.join(self.table, F.lower(F.col("stripped")) == self.table["token"]).select(
+            "_row", "_mixed", "pos", "valence", "degree", "negator", "contrast",
+            (F.col("stripped").rlike(r"\p{Lu}") & ~F.col("stripped").rlike(r"\p{Ll}")).alias("all_caps"),
+        )
+        per_text = annotated.groupBy("_row").agg(
+            F.first("_mixed").alias("_mixed"),
+            F.collect_list(F.struct("pos", "valence", "degree", "negator", "contrast", "all_caps")).alias("words"),
+        )
+        contrast_at = F.array_min(F.transform(F.filter("words", lambda w: w["contrast"].isNotNull()), lambda w: w["pos"]))
+        with_contrast = per_text.withColumn("_contrast_at", contrast_at).withColumn(
+            "_contrast_weight", F.get(F.filter("words", lambda w: w["pos"] == F.col("_contrast_at")), 0)["contrast"]
+        )
+        values = F.transform(
+            F.filter("words", lambda w: w["valence"].isNotNull()),
+            lambda w: _context_value(
+                w["valence"], w["all_caps"], F.col("_mixed"), w["pos"], F.col("words"),
+                F.col("_contrast_at"), F.col("_contrast_weight"),
+            ),
+        )
+        totals = with_contrast.select(
+            "_row",
+            F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x).alias("_total"),
+            (F.size(values) > 0).alias("_has"),
+        )
+        joined = keyed.join(totals, "_row", "left")
+        scored = joined.withColumn(
+            out_col, _compound(F.coalesce("_total", F.lit(0.0)), F.coalesce("_has", F.lit(False)), F.col("_bangs"))
+        )
+        return scored.drop("_row", "_mixed", "_bangs", "_total", "_has")
+
 
 def score_article_sentiment(articles: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """The sentiment dataset: one row per tagged, dated article with its
