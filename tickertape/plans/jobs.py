@@ -420,7 +420,7 @@ def direction_target(spark, tables_dir):
 
 
 def require_columns(spark, tables_dir):
-    """Check the column contracts of price input and of returns and sentiment
+    """Check the column requirements of price input and of returns and sentiment
     input; one row per (input, column) with whether it is present. Inputs
     that fail raise ValueError before any work when the jobs run."""
     checks = [

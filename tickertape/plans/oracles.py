@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
+"""Independent SQL statements (DuckDB dialect) of what jobs return, where SQL can state it.
 
 NaN is tested as "neither finite nor infinite": DuckDB's isnan does not
 recognise every NaN bit pattern found in landed files.
