@@ -193,3 +193,15 @@ def test_statistics_match_duckdb_on_model_dataset(spark, sf001):
     ).fetchall():
         assert corr[(h,)].pearson_r == pytest.approx(r, abs=1e-9)
         assert trend[(h,)].slope == pytest.approx(slope, abs=1e-9) and trend[(h,)].intercept == pytest.approx(intercept, abs=1e-9)
+
+
+def test_sentiment_by_source(spark):
+    rows = model_rows(spark, PAIRS + [(0.5, None)])
+    articles = spark.createDataFrame([(i, "A" if i < 5 else "B") for i in range(9)], "id bigint, source string")
+    out = {r.source: r for r in stats.sentiment_by_source(rows, articles).collect()}
+    a, b = out["A"], out["B"]
+    assert (a.n_rows, a.n_articles, b.n_rows) == (5, 5, 3)
+    xs, ys = zip(*PAIRS[:5])
+    assert a.mean_sentiment == pytest.approx(sum(xs) / 5) and a.mean_ret_1d == pytest.approx(sum(ys) / 5)
+    assert a.pearson_r == pytest.approx(float(np.corrcoef(xs, ys)[0, 1]))
+    assert list(out) == ["A", "B"]

@@ -230,3 +230,30 @@ def sentiment_return_report(model: DataFrame, horizons=DEFAULT_HORIZONS) -> Data
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
+
+
+def sentiment_by_source(model: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per feed source: model rows, distinct articles, mean sentiment, mean
+    1-day return and their Pearson correlation (NULL when fewer than 3 rows or
+    either side is constant), largest source first."""
+    sources = articles.select(F.col("id").alias("article_id"), "source")
+    rows = model.where(F.col("sentiment").isNotNull() & F.col("ret_1d").isNotNull()).join(sources, "article_id")
+    per_source = rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("article_id").alias("n_articles"),
+        F.avg("sentiment").alias("mean_sentiment"),
+        F.avg("ret_1d").alias("mean_ret_1d"),
+        F.regr_sxy("ret_1d", "sentiment").alias("sxy"),
+        F.regr_sxx("ret_1d", "sentiment").alias("sxx"),
+        F.regr_syy("ret_1d", "sentiment").alias("syy"),
+        (F.min("sentiment") < F.max("sentiment")).alias("x_varies"),
+        (F.min("ret_1d") < F.max("ret_1d")).alias("y_varies"),
+    )
+    r = F.when(
+        (F.col("n_rows") >= 3) & F.col("x_varies") & F.col("y_varies"),
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))),
+    )
+    return per_source.select(
+        "source", F.col("n_rows").cast("bigint"), F.col("n_articles").cast("bigint"),
+        "mean_sentiment", "mean_ret_1d", r.alias("pearson_r"),
+    ).orderBy(F.desc("n_rows"), "source")

@@ -469,6 +469,11 @@ def return_mean_ci(spark, tables_dir):
     return stats.return_mean_ci(_cases(spark, tables_dir))
 
 
+def sentiment_by_source(spark, tables_dir):
+    """Per feed source: how its articles' sentiment and next-day returns line up."""
+    return stats.sentiment_by_source(materialized_model(spark, tables_dir, "by-source"), _t(spark, tables_dir, "articles"))
+
+
 def sentiment_return_report(spark, tables_dir):
     return stats.sentiment_return_report(materialized_model(spark, tables_dir, "report"))
 
