@@ -205,3 +205,28 @@ def test_sentiment_by_source(spark):
     assert a.mean_sentiment == pytest.approx(sum(xs) / 5) and a.mean_ret_1d == pytest.approx(sum(ys) / 5)
     assert a.pearson_r == pytest.approx(float(np.corrcoef(xs, ys)[0, 1]))
     assert list(out) == ["A", "B"]
+
+
+def test_approximate_statistics_within_tolerance(spark, sf001):
+    from tickertape.plans import jobs
+
+    model_df = jobs.materialized_model(spark, sf001, "approx-check")
+    exact = stats.dataset_summary(model_df).first()
+    approx = stats.dataset_summary(model_df, approximate=True).first()
+    assert abs(approx.n_tickers - exact.n_tickers) <= 0.05 * exact.n_tickers and approx.n_rows == exact.n_rows
+    cases = stats.complete_cases_by_horizon(model_df)
+    groups = {}
+    for r in cases.select("horizon", "sentiment", "ret").collect():
+        label = "Positive" if r.sentiment > 0 else "Negative" if r.sentiment < 0 else "Neutral"
+        groups.setdefault((r.horizon, label), []).append(r.ret)
+    for row in stats.return_box_stats(cases, approximate=True).collect():
+        values = sorted(groups.get((row.horizon, row.sentiment_label), []))
+        assert row.n == len(values)
+        if not values:
+            assert row.q1 is None
+            continue
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert q in values
+            ranks = [i for i, v in enumerate(values) if v == q]
+            target = (len(values) - 1) * p
+            assert min(abs(i - target) for i in ranks) <= 0.01 * len(values) + 1e-9
