@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{9,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Place 0 stands for every other character.
 STATES = len(ALPHABET) + 1
+# Weight, in pairs, of the overall frequencies within each first character's row.
+PRIOR = 10.0
 
 
 def _patterns(docs: DataFrame, text: str) -> DataFrame:
@@ -64,19 +65,20 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios (random over ordinary) of every pair of neighbouring characters.
 
     `samples` has (value string, random boolean). Pairs are counted by Spark;
-    there are at most 68 * 68 of them per label. Pairs never seen count once. A
-    label without samples leaves a uniform model for it.
+    there are at most 68 * 68 of them per label. A rare first character borrows from
+    how often each second one occurs at all. A label without samples has a uniform model.
     """
     steps = samples.where(F.length("value") > 1).groupBy("value", "random").agg(F.count("*").alias("n"))
     steps = steps.select("random", "n", F.explode(_steps(F.col("value"))).alias("step")).groupBy("random", "step").agg(F.sum("n").alias("n"))
-    counts = {True: [1.0] * STATES**2, False: [1.0] * STATES**2}
+    counts = {True: np.zeros((STATES, STATES)), False: np.zeros((STATES, STATES))}
     for r in steps.collect():
-        counts[r["random"]][r["step"]] += r["n"]
+        counts[r["random"]].flat[r["step"]] = r["n"]
 
-    def likelihoods(n: list[float]) -> list[float]:
-        return [math.log(n[i] / sum(n[i - i % STATES : i - i % STATES + STATES])) for i in range(len(n))]
+    def likelihoods(n: np.ndarray) -> np.ndarray:
+        overall = (n.sum(axis=0) + 1) / (n.sum() + STATES)
+        return np.log((n + PRIOR * overall) / (n.sum(axis=1, keepdims=True) + PRIOR))
 
-    return [a - b for a, b in zip(likelihoods(counts[True]), likelihoods(counts[False]), strict=True)]
+    return (likelihoods(counts[True]) - likelihoods(counts[False])).ravel().tolist()
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
