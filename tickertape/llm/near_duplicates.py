@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.hashing import mixed, sequences, word_hashes
@@ -24,6 +24,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 KEPT = 3
+NEXT = 4
 
 
 def shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +138,20 @@ def _sketched(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     return df.mapInArrow(sketch, "doc_id long, raw long, content binary, sketches array<long>")
 
 
+def _candidates(waiting: DataFrame) -> DataFrame:
+    """The pairs (leader, member) to compare, at most two per text and shared sketch.
+
+    Each text is compared with the most central one that shares the sketch, the
+    one whose sketches are the most common, and with its neighbour in the order of the
+    sketches that follow: the texts that agree on most of them stand side by side.
+    """
+    central = waiting.groupBy("content").agg(F.sum("n").alias("weight"))
+    leaders = waiting.join(central, "content").groupBy("bucket").agg(F.max(F.struct("weight", "content"))["content"].alias("other"))
+    beside = F.lag("content").over(Window.partitionBy("bucket").orderBy("after", "content"))
+    both = waiting.join(leaders, "bucket").select("content", "other").unionByName(waiting.select("content", beside.alias("other")))
+    return both.where(F.col("content") != F.col("other")).select(F.least("content", "other").alias("leader"), F.greatest("content", "other").alias("member")).distinct()
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """`pairs` (leader, member) with `same`, whether their texts are similar."""
     both = pairs.join(texts.select(F.col("content").alias("member"), F.col("text").alias("b")), "member")
@@ -189,36 +204,29 @@ def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", do
     ids last; `is_first` holds for the row to keep, and for its exact repeats.
     Documents without words stand alone. Repeated rows keep a row each.
 
-    Texts that share a sketch are not compared all with all: each is compared
-    with one leader, those unlike it then with one of their own, until none is
-    left. At the default threshold two similar texts share a sketch with a probability of
-    0.9998; work and data moved grow with the number of documents, not of pairs.
+    Texts that share a sketch are not compared all with all (see `_candidates`),
+    so work and data moved grow with the number of documents, not of pairs. At
+    the default threshold two similar texts share a sketch with a probability of
+    0.9998. In a large group whose texts drifted apart, a few links that hold it
+    together can be missed.
     """
     marked = stored(_sketched(docs, text, doc_id), "near-sketches")
     contents = stored(marked.where(F.col("content").isNotNull()).groupBy("content").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "raw")).alias("first"), F.min("sketches").alias("sketches")), "near-contents")
-    buckets = contents.select("content", F.posexplode("sketches").alias("sketch", "value")).select("content", F.xxhash64("sketch", "value").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("content").alias("leader"), F.max("content").alias("other")).where(F.col("leader") != F.col("other"))
-    waiting = stored(buckets.join(shared.select("bucket"), "bucket"), "near-buckets")
+    after = F.slice(F.concat("sketches", "sketches"), F.col("sketch") + 2, NEXT)
+    buckets = contents.select("content", "sketches", F.posexplode("sketches").alias("sketch", "value")).select(
+        "content", F.xxhash64("sketch", "value").alias("bucket"), after.alias("after"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    waiting = stored(buckets.join(shared, "bucket"), "near-buckets")
     needed = contents.join(waiting.select("content").distinct(), "content", "left_semi").select("content", F.col("first.doc_id").alias("doc_id"), F.col("first.raw").alias("raw"))
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.xxhash64(t).alias("hash"), t.alias("text"))
     texts = stored(source.join(needed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("raw"))).select("content", "text").dropDuplicates(["content"]), "near-texts")
-    links = None
-    while not waiting.isEmpty():
-        leaders = waiting.groupBy("bucket").agg(F.min("content").alias("leader"))
-        members = waiting.join(leaders, "bucket").where(F.col("content") != F.col("leader")).withColumnRenamed("content", "member")
-        members = stored(members, "near-members")
-        judged = stored(_compared(members.select("leader", "member").distinct(), texts, threshold), "near-judged")
-        found = judged.where("same").select(F.col("leader").alias("a"), F.col("member").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        unlike = members.join(judged.where(~F.col("same")), ["leader", "member"], "left_semi")
-        waiting = stored(unlike.select(F.col("member").alias("content"), "bucket"), "near-buckets")
+    judged = _compared(stored(_candidates(waiting), "near-pairs"), texts, threshold)
+    roots = components(judged.where("same").select(F.col("leader").alias("a"), F.col("member").alias("b")))
     firsts = contents.select("content", "first")
-    if links is not None:
-        roots = components(links)
-        joined = firsts.join(roots, F.col("content") == F.col("node"), "left").select("content", "first", F.coalesce("root", "content").alias("root"))
-        firsts = joined.join(joined.groupBy("root").agg(F.min("first").alias("least")), "root").select("content", F.col("least").alias("first"))
+    joined = firsts.join(roots, F.col("content") == F.col("node"), "left").select("content", "first", F.coalesce("root", "content").alias("root"))
+    firsts = joined.join(joined.groupBy("root").agg(F.min("first").alias("least")), "root").select("content", F.col("least").alias("first"))
     firsts = stored(firsts, "near-groups")
     rows = marked.select("doc_id", "raw", "content").join(firsts, "content", "left")
     alone = F.col("first").isNull()
