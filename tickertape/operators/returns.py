@@ -259,12 +259,13 @@ def market_index(prices: DataFrame, price_col: str = "close") -> DataFrame:
 
     Daily returns use windows partitioned by ticker; the cumulative level runs
     over the per-date table, which has one row per trading day whatever the
-    size of the data.
+    size of the data. Returns that are not finite are left out
+    of the mean: one would spoil the level of every later day.
     """
     by_date = Window.partitionBy("ticker").orderBy("date")
     daily = prices.select(
         "date", simple_return(F.col(price_col), F.lag(price_col).over(by_date)).alias("r")
-    ).where(F.col("r").isNotNull() & ~F.isnan("r"))
+    ).where(F.col("r").isNotNull() & ~F.isnan("r") & (F.abs("r") < float("inf")))
     market = daily.groupBy("date").agg(F.avg("r").alias("market_return"))
     dates = prices.select("date").distinct()
     per_day = dates.join(market, "date", "left").fillna(0.0, ["market_return"])

@@ -25,11 +25,14 @@ from ..sources.store import AppendOnlyTable
 from ..sources.tables import (
     ARTICLE_KEY_COLUMNS,
     PRICE_INPUT_COLUMNS,
+    landed_files,
     load_dataset,
     path_exists,
+    read_parquet,
     read_table,
     require_columns as check_columns,
     save_dataset,
+    table_path,
     write_counted,
 )
 from ..streaming import ingest as streams
@@ -110,8 +113,7 @@ def stream_price_bars(spark, tables_dir):
     run = new_run_dir(spark, "price-stream")
     store = AppendOnlyTable(spark, f"{run}/prices", schemas.PRICES)
     streams.stream_price_bars(
-        spark, tables_dir, _t(spark, tables_dir, "ticker_dictionary"), store, f"{run}/checkpoint",
-        glob="price_bars.parquet",
+        spark, landed_files(tables_dir, "price_bars"), _t(spark, tables_dir, "ticker_dictionary"), store, f"{run}/checkpoint"
     )
     return store.read()
 
@@ -121,9 +123,10 @@ def stream_price_bars(spark, tables_dir):
 def load_ticker_dictionary(spark, tables_dir):
     validated = dictionary_source.load_ticker_dictionary(_t(spark, tables_dir, "ticker_dictionary"))
     invalid = dictionary_source.invalid_entries(validated)
-    sample = [r.ticker for r in invalid.limit(20).collect()]
-    if sample:
-        log.warning("ticker dictionary: entries that can never match, e.g. %s", sample)
+    path = f"{new_run_dir(spark, 'dictionary')}/invalid_entries"
+    count = write_counted(invalid, path)
+    if count:
+        log.warning("ticker dictionary: %d entries can never match; they are listed in %s", count, path)
     return validated
 
 
@@ -176,7 +179,7 @@ def stream_tag_new_articles(spark, tables_dir):
     run = new_run_dir(spark, "tag-stream")
     tags = AppendOnlyTable(spark, f"{run}/tags", "id bigint, tickers string, changed boolean")
     streams.stream_tag_new_articles(
-        spark, tables_dir, _t(spark, tables_dir, "ticker_dictionary"), tags, f"{run}/checkpoint", glob="articles.parquet"
+        spark, landed_files(tables_dir, "articles"), _t(spark, tables_dir, "ticker_dictionary"), tags, f"{run}/checkpoint"
     )
     return tags.read().select("id", "tickers")
 
@@ -278,7 +281,7 @@ def stream_news_entries(spark, tables_dir):
     run = new_run_dir(spark, "entry-stream")
     store = AppendOnlyTable(spark, f"{run}/articles", schemas.ARTICLES, base=_t(spark, tables_dir, "articles"))
     streams.stream_news_entries(
-        spark, tables_dir, _t(spark, tables_dir, "feed_registry"), store, f"{run}/checkpoint", glob="news_entries.parquet"
+        spark, landed_files(tables_dir, "news_entries"), _t(spark, tables_dir, "feed_registry"), store, f"{run}/checkpoint"
     )
     return store.appended()
 
@@ -308,8 +311,7 @@ def stream_feed_payloads(spark, tables_dir):
     store = AppendOnlyTable(spark, f"{run}/articles", schemas.ARTICLES, base=_t(spark, tables_dir, "articles"))
     quarantine = AppendOnlyTable(spark, f"{run}/unparsable", "feed_url string, fetched_at timestamp_ntz, reason string, n_chars int")
     streams.stream_feed_payloads(
-        spark, tables_dir, _t(spark, tables_dir, "feed_registry"), store, quarantine, f"{run}/checkpoint",
-        glob="feed_payloads.parquet",
+        spark, landed_files(tables_dir, "feed_payloads"), _t(spark, tables_dir, "feed_registry"), store, quarantine, f"{run}/checkpoint"
     )
     return store.appended()
 
@@ -421,10 +423,10 @@ def direction_target(spark, tables_dir):
 
 def require_columns(spark, tables_dir):
     """Check the column requirements of price input and of returns and sentiment
-    input; one row per (input, column) with whether it is present. Inputs
-    that fail raise ValueError before any work when the jobs run."""
+    input; one row per (input, column) with whether it is present. Landed
+    files are asked for their own columns. Inputs that fail raise ValueError before any work when the jobs run."""
     checks = [
-        ("price_bars", _t(spark, tables_dir, "price_bars"), PRICE_INPUT_COLUMNS),
+        ("price_bars", read_parquet(spark, table_path(tables_dir, "price_bars")), PRICE_INPUT_COLUMNS),
         ("returns", _returns(spark, tables_dir), ARTICLE_KEY_COLUMNS),
         ("sentiment", _scored(spark, tables_dir), ARTICLE_KEY_COLUMNS),
     ]

@@ -21,8 +21,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from `tables_dir` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one of the known tables from `tables_dir` with its declared schema.
+
+    Raises ValueError naming the declared columns that the stored files lack;
+    read as they are, those would be NULL in every row.
+    """
+    path = table_path(tables_dir, name)
+    table = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    require_columns(spark.read.parquet(path), table.columns, name)
+    return table
+
+
+def landed_files(tables_dir: str, name: str) -> str:
+    """A pattern for the files of one table, for streams: it fits a single file and a folder of part files."""
+    return f"{table_path(tables_dir, name)}*"
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
