@@ -123,7 +123,8 @@ def test_labels(spark):
     assert got == {1: "Positive", 2: "Negative", 3: "Neutral", 4: "Neutral"}
 
 
-def test_table_path_equals_plan_path(spark, sf001):
+def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, sf001):
+    """30,000 made-up words that no text holds change nothing."""
     articles = read_table(spark, sf001, "articles")
     lex, mods = read_table(spark, sf001, "lexicon"), read_table(spark, sf001, "word_modifiers")
     texts = articles.where("published_at IS NOT NULL").select(
@@ -131,9 +132,7 @@ def test_table_path_equals_plan_path(spark, sf001):
     )
     extra = spark.createDataFrame([(-1, text) for text, _ in CASES] + [(-2, None)], "id bigint, text string")
     texts = texts.unionByName(extra)
-    in_plan = sentiment.Lexicon(lex, mods)
-    by_table = sentiment.Lexicon(lex, mods, max_in_plan=0)
-    assert in_plan.in_plan and not by_table.in_plan
-    a = sorted((r.id, r.text or "", r.sentiment) for r in in_plan.score(texts).collect())
-    b = sorted((r.id, r.text or "", r.sentiment) for r in by_table.score(texts).collect())
+    more = lex.unionByName(spark.range(30_000).selectExpr("concat('unheardof', id) AS token", "1.5D AS valence"))
+    a = sorted((r.id, r.text or "", r.sentiment) for r in sentiment.Lexicon(lex, mods).score(texts).collect())
+    b = sorted((r.id, r.text or "", r.sentiment) for r in sentiment.Lexicon(more, mods).score(texts).collect())
     assert a == b

@@ -29,7 +29,7 @@ lexicon is joined as a table instead (see `Lexicon`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WHITESPACE_RUN, scoring_text
@@ -45,38 +45,9 @@ EXCLAMATION_GAIN = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
-# Largest lexicon (with modifiers) read into the plan. A lookup in a map
-# literal scans its keys, so the bound also caps the cost per token; larger
-# lexicons are joined as a table.
-MAX_LEXICON_ENTRIES = 20_000
-
 _EDGE_NON_WORD = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
 
-WORD_INFO = "struct<valence:double, degree:double, negator:double, contrast:double>"
-
-
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_double(value) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
-
-
-def _word_map(words: dict) -> Column:
-    """token -> (valence, degree weight, negator weight, contrast weight) as a
-    map literal, written as one SQL expression so it is built in one call."""
-    if not words:
-        return F.create_map().cast(f"map<string,{WORD_INFO}>")
-    fields = ("valence", "degree", "negator", "contrast")
-    keys = ", ".join(_sql_string(k) for k in words)
-    values = ", ".join(
-        "named_struct(" + ", ".join(f"'{f}', {_sql_double(info.get(f))}" for f in fields) + ")" for info in words.values()
-    )
-    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
-
-
 def _compound(total, has_words, bangs):
     emphasis = bangs * EXCLAMATION_GAIN
     s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
@@ -108,14 +79,12 @@ def _context_value(valence, all_caps, mixed, pos, words, contrast_at, contrast_w
 class Lexicon:
     """Valences and word modifiers.
 
-    A lexicon of at most `max_in_plan` entries (checked) is read once into a
-    map literal and each text is scored inside its own row. A larger one stays
-    a table: tokens are exploded, hash-joined to it (keeping only lexicon and
-    modifier words) and regrouped per text, at the cost of one shuffle of
-    those words and one join back to the texts.
+    The lexicon stays a table of any size: the tokens of each text are joined
+    to it by equality, and only lexicon and modifier words are regrouped per text.
+    Texts are told apart by their hash, so equal texts are scored once.
     """
 
-    def __init__(self, lexicon: DataFrame, modifiers: DataFrame, max_in_plan: int = MAX_LEXICON_ENTRIES):
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
         entries = lexicon.where(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
             F.lower("token").alias("token"), F.lit("valence").alias("kind"), F.col("valence").alias("weight")
         ).unionByName(
@@ -128,93 +97,15 @@ class Lexicon:
                 for f in ("valence", "degree", "negator", "contrast")
             ]
         )
-        rows = entries.limit(max_in_plan + 1).collect()
-        self.in_plan = len(rows) <= max_in_plan
-        words: dict = {}
-        if self.in_plan:
-            for r in rows:
-                field = field_of.get(r.kind)
-                if field and field not in words.setdefault(r.token, {}):
-                    words[r.token][field] = r.weight
-        self.words = _word_map(words)
 
     def score(self, df: DataFrame, text_col: str = "text", out_col: str = "sentiment") -> DataFrame:
         """`df` with `out_col`: the sentiment in [-1, 1] of `text_col`."""
-        if self.in_plan:
-            return self._score_in_plan(df, text_col, out_col)
-        return self._score_by_join(df, text_col, out_col)
-
-    def _score_in_plan(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-        """Row-local scoring with the lexicon as a map literal.
-
-        Per-text values (tokens, case mix, first contrast word) are computed
-        once per row in one projection, then each token is valued by a
-        higher-order function that only reads them.
-        """
         text = F.col(text_col)
-        stripped = F.transform(F.split(text, WHITESPACE_RUN), lambda w: F.regexp_replace(w, _EDGE_NON_WORD, ""))
-        info_of = F.transform(stripped, lambda w: F.element_at(self.words, F.lower(w)))
-        contrast_at_of = F.array_min(
-            F.filter(F.transform(info_of, lambda x, i: F.when(x["contrast"].isNotNull(), i)), lambda x: x.isNotNull())
-        )
-        per_text = F.struct(
-            stripped.alias("_stripped"),
-            info_of.alias("_info"),
-            (text.rlike(r"\p{Lu}") & text.rlike(r"\p{Ll}")).alias("_mixed"),
-            contrast_at_of.alias("_contrast_at"),
-            F.get(info_of, contrast_at_of)["contrast"].alias("_contrast_weight"),
-        )
-        # The generator is an optimisation barrier: per-text values become
-        # plain columns, so the per-token step below stays linear in the
-        # number of tokens even when a filter on the score is pushed down.
-        prepared = df.select("*", F.inline(F.array(per_text)))
-        scales = F.array(*[F.lit(x) for x in DISTANCE_SCALES])
-        info = F.col("_info")
-        contrast_at = F.col("_contrast_at")
-
-        def word_value(x, i):
-            valence = x["valence"]
-            token = F.get(F.col("_stripped"), i)
-            all_caps = token.rlike(r"\p{Lu}") & ~token.rlike(r"\p{Ll}")
-            v = F.when(
-                F.col("_mixed") & all_caps, F.when(valence > 0, valence + ALL_CAPS_GAIN).otherwise(valence - ALL_CAPS_GAIN)
-            ).otherwise(valence)
-
-            def context_step(acc, k):
-                prev = F.when(i >= k, F.get(info, i - k))
-                degree = F.coalesce(prev["degree"], F.lit(0.0)) * F.element_at(scales, k)
-                boosted = acc + F.when(acc < 0, -degree).otherwise(degree)
-                return boosted * F.coalesce(prev["negator"], F.lit(1.0))
-
-            v = F.aggregate(F.sequence(F.lit(1), F.lit(len(DISTANCE_SCALES))), v, context_step)
-            position = (
-                F.when(contrast_at.isNull(), F.lit(1.0))
-                .when(i < contrast_at, F.lit(BEFORE_CONTRAST))
-                .when(i > contrast_at, F.col("_contrast_weight"))
-                .otherwise(F.lit(1.0))
-            )
-            return F.when(valence.isNotNull(), v * position)
-
-        valued = prepared.withColumn("_values", F.transform(info, word_value))
-        total = F.aggregate("_values", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-        has_words = F.exists("_values", lambda x: x.isNotNull())
-        bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-        summed = valued.withColumn("_total", total).withColumn("_has", has_words).withColumn("_bangs", bangs)
-        t = F.col("_total")
-        emphasis = F.col("_bangs") * EXCLAMATION_GAIN
-        s = F.when(t > 0, t + emphasis).when(t < 0, t - emphasis).otherwise(t)
-        compound = F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)
-        scored = summed.withColumn(out_col, F.when(F.col("_has"), compound).otherwise(F.lit(0.0)))
-        return scored.drop("_stripped", "_info", "_mixed", "_contrast_at", "_contrast_weight", "_values", "_total", "_has", "_bangs")
-
-    def _score_by_join(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-        """Scoring with the lexicon as a table (for lexicons too large for the plan)."""
-        text = F.col(text_col)
-        keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        keyed = df.withColumn("_row", F.md5(text)).withColumn(
             "_mixed", text.rlike(r"\p{Lu}") & text.rlike(r"\p{Ll}")
         ).withColumn(
             "_bangs", F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-        ).checkpoint(eager=True)
+        )
         tokens = keyed.select(
             "_row", "_mixed", F.posexplode(F.split(text, WHITESPACE_RUN)).alias("pos", "raw")
         ).withColumn("stripped", F.regexp_replace("raw", _EDGE_NON_WORD, ""))
@@ -224,7 +115,7 @@ class Lexicon:
         )
         per_text = annotated.groupBy("_row").agg(
             F.first("_mixed").alias("_mixed"),
-            F.collect_list(F.struct("pos", "valence", "degree", "negator", "contrast", "all_caps")).alias("words"),
+            F.collect_set(F.struct("pos", "valence", "degree", "negator", "contrast", "all_caps")).alias("words"),
         )
         contrast_at = F.array_min(F.transform(F.filter("words", lambda w: w["contrast"].isNotNull()), lambda w: w["pos"]))
         with_contrast = per_text.withColumn("_contrast_at", contrast_at).withColumn(
