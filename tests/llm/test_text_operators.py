@@ -11,9 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import texts as plain
 from tickertape.llm import chat, decontaminate, jobs, mixing, near_duplicates, pii, quality, repeats, secret_scan, tokens, urls
 from tickertape.llm.spans import written
+from tickertape.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -272,6 +274,18 @@ def test_chat_round_trip(spark, sf0001):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_pipeline(spark, sf0001):
+    """All stages on stored documents: what goes, and what the texts no longer hold."""
+    docs, kept = spark.read.parquet(f"{sf0001}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, sf0001), "test-stage")
+        kept.append(docs)
+    counts = [d.count() for d in kept]
+    assert counts[0] > counts[1] >= counts[2] == counts[3] > 0 and all(k.columns == kept[0].columns for k in kept[:4])
+    assert kept[3].where(F.col("text").rlike(r"[a-z0-9.]+@mail[0-9]\.example\.com") | (F.col("n_chars") != F.length("text"))).count() == 0
+    assert kept[4].groupBy("doc_id").agg(F.max("repetition").alias("n")).where("n > 2").count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.llm.spans import NO_SPANS, apart, digits, matches, of_kind, passes_luhn, spans
-from tickertape.llm.tables import packed, unpacked
+from tickertape.llm.tables import computed, packed, unpacked
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -167,7 +167,8 @@ def find(docs: DataFrame, model: dict[str, float] | None = None, text: str = "te
     df = df.select("row", *KINDS, accepted.alias("accepted"))
     by_start = lambda both: F.array_sort(both, lambda a, b: a["start"] - b["start"])
     every = F.concat(*[by_start(F.concat(F.col(k), of_kind(F.col("accepted"), k))) for k in KINDS])
-    return df.select(*unpacked(docs, ("base", "pii")), F.concat(*KINDS).alias("base"), every.alias("pii"))
+    df = df.select("row", computed(F.concat(*KINDS).alias("base"), every.alias("pii")))
+    return df.select(*unpacked(docs, ("base", "pii")), "base", "pii")
 
 
 def redacted(text: Column, found: Column) -> Column:

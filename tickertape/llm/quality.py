@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.llm.tables import packed, unpacked, words
+from tickertape.llm.tables import computed, packed, unpacked, words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -81,6 +81,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     s = F.col("starts")
     covered = F.transform(s, lambda at, k: F.least(F.lit(3), F.coalesce(F.get(s, k + 1) - at, F.lit(3))).cast("long"))
     df = df.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0).cast("long")))
+    df = df.select("row", computed(*MEASURES))
     failed = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))

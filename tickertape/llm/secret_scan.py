@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.llm.spans import NO_SPANS, apart, matches, spans
-from tickertape.llm.tables import packed, unpacked
+from tickertape.llm.tables import computed, packed, unpacked
 
 # Kinds in order; "random" is what the models add.
 KINDS = ("assign", "access", "hex", "random")
@@ -104,4 +104,5 @@ def find(docs: DataFrame, ratios: list[float] | None = None, text: str = "text",
     order = F.array(*[F.lit(k) for k in KINDS])
     by_start = lambda found: F.array_sort(found, lambda a, b: F.when(a["start"] == b["start"], F.array_position(order, a["kind"]) - F.array_position(order, b["kind"])).otherwise(a["start"] - b["start"]).cast("int"))
     df = df.select("row", "base", F.when(F.size("random") > 0, random).otherwise(F.array().cast(NO_SPANS)).alias("random"))
-    return df.select(*unpacked(docs, ("base", "secrets")), by_start(F.col("base")).alias("base"), by_start(F.concat("base", "random")).alias("secrets"))
+    df = df.select("row", computed(by_start(F.col("base")).alias("base"), by_start(F.concat("base", "random")).alias("secrets")))
+    return df.select(*unpacked(docs, ("base", "secrets")), "base", "secrets")

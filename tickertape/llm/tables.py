@@ -28,6 +28,16 @@ def unpacked(df: DataFrame, produced: Iterable[str], row: str = "row") -> list[C
     return [F.col(f"{row}.`{c}`").alias(c) for c in df.columns if c.lower() not in own]
 
 
+def computed(*columns: str | Column) -> Column:
+    """The given columns, each worked out once per row.
+
+    To be selected beside others. A filter on a plain column is moved below the steps that compute
+    it, which repeats them within one expression and can make it grow without end;
+    it cannot move below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
