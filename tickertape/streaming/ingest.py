@@ -23,8 +23,10 @@ from .. import schemas
 from ..operators.ingest import new_articles
 from ..operators.prices import new_price_bars, scan_price_bars
 from ..operators.tagging import found_tickers, untagged
-from ..sources.feeds import classify_payloads, parse_feeds, registered_payloads
+from ..session import new_run_dir
+from ..sources.feeds import classify_payloads, feed_entries, set_aside
 from ..sources.store import AppendOnlyTable
+from ..sources.tables import save_dataset
 
 log = logging.getLogger(__name__)
 
@@ -84,14 +86,9 @@ def stream_feed_payloads(
     parse, and append their new articles."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_payloads(registered_payloads(batch, registry))
-        quarantine.append(
-            classified.where(F.col("reason").isNotNull()).select(
-                "feed_url", "fetched_at", "reason", F.length("xml").cast("int").alias("n_chars")
-            ),
-            batch_id,
-        )
-        entries = parse_feeds(batch, registry).drop("source")
+        classified = save_dataset(classify_payloads(batch, registry), f"{new_run_dir(spark, 'payloads')}/classified")
+        quarantine.append(set_aside(classified), batch_id)
+        entries = feed_entries(classified)
         stored = articles.read(before_batch=batch_id)
         articles.append(new_articles(entries, registry, stored), batch_id)
 
