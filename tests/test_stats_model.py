@@ -230,3 +230,11 @@ def test_approximate_statistics_within_tolerance(spark, sf001):
             ranks = [i for i, v in enumerate(values) if v == q]
             target = (len(values) - 1) * p
             assert min(abs(i - target) for i in ranks) <= 0.01 * len(values) + 1e-9
+
+
+def test_box_with_a_return_that_many_rows_share(spark):
+    values = [0.01] * 5000 + [i / 1000 for i in range(-60, 90)]
+    cases = spark.createDataFrame([(1, 0.5, v) for v in values], "horizon int, sentiment double, ret double")
+    box = stats.return_box_stats(cases).where("n > 0").first()
+    assert [box.q1, box.median, box.q3] == pytest.approx(np.quantile(values, (0.25, 0.5, 0.75)).tolist())
+    assert (box.n, box.whisker_low, box.whisker_high) == (len(values), 0.01, 0.01)

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import LOCAL_ROW_LIMIT, collect_bounded
+from ..session import checkpoint_dir
 from .ranking import running_totals
 
 SPLIT_SEED = 42
@@ -57,18 +57,15 @@ def fit_direction_model(rows: DataFrame, l2: float = 1.0, tol: float = 1e-12, ma
 
     The log loss depends on the rows only through how often each
     (sentiment, target) pair occurs, so the fit runs on that weighted table:
-    exact, and as small as the number of distinct scores. When the table is
-    small (bounded check) it is fitted as a local relation.
+    exact, and as small as the number of distinct scores. It is checkpointed, so
+    the passes of the fit do not count again.
     """
     grouped = rows.groupBy(
         F.col("sentiment").cast("double").alias("sentiment"), F.col("target").cast("double").alias("label")
     ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    local = collect_bounded(grouped, LOCAL_ROW_LIMIT)
-    if local is not None:
-        grouped = rows.sparkSession.createDataFrame(local, grouped.schema)
-        n = int(sum(r.weight for r in local))
-    else:
-        n = int(grouped.agg(F.sum("weight")).first()[0] or 0)
+    checkpoint_dir(rows.sparkSession)
+    grouped = grouped.checkpoint()
+    n = int(grouped.agg(F.sum("weight")).first()[0] or 0)
     if n == 0:
         return DirectionModel(float("nan"), float("nan"), 0)
     data = VectorAssembler(inputCols=["sentiment"], outputCol="features").transform(grouped)
@@ -133,7 +130,8 @@ def train_direction_model(rows: DataFrame, test_share: float = TEST_SHARE, seed:
     """Split, fit on the training rows, evaluate on the test rows: one row with
     n_train, n_test, coefficient, intercept, accuracy and auc."""
     spark = rows.sparkSession
-    split = train_test_split(direction_target(rows), test_share, seed).cache()
+    needed = rows.select("article_id", "ticker", "sentiment", "ret_1d")
+    split = train_test_split(direction_target(needed), test_share, seed).cache()
     try:
         train = split.where(F.col("split") == "train")
         test = split.where(F.col("split") == "test")

@@ -120,25 +120,15 @@ def rejected_price_bars(
         .when(~_usable(bars), F.lit("missing_price"))
         .alias("reason"),
     )
-    # Per (ticker, date) the earliest fetched candidate is stored; later copies
-    # and extra identical copies of the stored one are duplicates. Found with
-    # aggregates and an equi-join, so a much-repeated bar is never gathered in
-    # one task.
-    candidates = flagged.where(F.col("reason").isNull())
-    kept = candidates.groupBy("ticker", "date").agg(F.min("fetched_at").alias("_kept_at"))
-    with_kept = candidates.join(kept, ["ticker", "date"])
-    later = with_kept.where(F.col("fetched_at") > F.col("_kept_at")).select(
-        "ticker", "date", "fetched_at", F.lit("duplicate").alias("reason")
+    # Copies are first counted per fetch, so a much-repeated bar is a few rows
+    # when each fetch is compared with the one that is stored.
+    counted = flagged.where(F.col("reason").isNull()).groupBy("ticker", "date", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    kept = counted.groupBy("ticker", "date").agg(F.min("fetched_at").alias("_kept_at"))
+    extra = F.col("n") - (F.col("fetched_at") == F.col("_kept_at")).cast("int")
+    duplicates = counted.join(kept, ["ticker", "date"]).where(extra > 0).select(
+        "ticker", "date", "fetched_at", F.explode(F.array_repeat(F.lit("duplicate"), extra.cast("int"))).alias("reason")
     )
-    extra_copies = (
-        with_kept.where(F.col("fetched_at") == F.col("_kept_at"))
-        .groupBy("ticker", "date", "fetched_at")
-        .count()
-        .where(F.col("count") > 1)
-        .select("ticker", "date", "fetched_at", F.explode(F.sequence(F.lit(2), F.col("count"))).alias("_copy"))
-        .select("ticker", "date", "fetched_at", F.lit("duplicate").alias("reason"))
-    )
-    return flagged.where(F.col("reason").isNotNull()).unionByName(later).unionByName(extra_copies)
+    return flagged.where(F.col("reason").isNotNull()).unionByName(duplicates)
 
 
 def revised_price_bars(
@@ -156,20 +146,17 @@ def revised_price_bars(
     windowed = bars.where(_in_window(as_of, lookback_days))
     known = windowed.join(universe(dictionary), "ticker", "left_semi")
     cleaned = clean_prices(known)
-    kept = cleaned.groupBy("ticker", "date").agg(
-        F.min("fetched_at").alias("kept_fetched_at"),
+    # Copies of one fetch are equal, so they are counted first; the rest is one aggregation per bar.
+    fetches = cleaned.groupBy("ticker", "date", "fetched_at").agg(F.min("close").alias("close"), F.count(F.lit(1)).alias("n"))
+    per_bar = fetches.groupBy("ticker", "date").agg(
         F.min_by("close", "fetched_at").alias("kept_close"),
-    )
-    later = cleaned.join(kept, ["ticker", "date"]).where(F.col("fetched_at") > F.col("kept_fetched_at"))
-    result = later.groupBy("ticker", "date").agg(
-        F.first("kept_close").alias("kept_close"),
-        F.first("kept_fetched_at").alias("kept_fetched_at"),
+        F.min("fetched_at").alias("kept_fetched_at"),
         F.max_by("close", "fetched_at").alias("latest_close"),
         F.max("fetched_at").alias("latest_fetched_at"),
-        F.count(F.lit(1)).alias("n_later"),
-        F.max((F.col("close") != F.col("kept_close")).cast("int")).alias("_differs"),
+        (F.sum("n") - F.min_by("n", "fetched_at")).alias("n_later"),
+        (F.min("close") < F.max("close")).alias("_differs"),
     )
-    return result.where(F.col("_differs") == 1).drop("_differs")
+    return per_bar.where("_differs").drop("_differs")
 
 
 def latest_prices(prices: DataFrame, ticker: str = "VNTX", k: int = 5) -> DataFrame:

@@ -129,18 +129,21 @@ def return_mean_ci(cases: DataFrame, horizons=DEFAULT_HORIZONS) -> DataFrame:
     )
 
 
-def _exact_quartiles(labelled: DataFrame) -> DataFrame:
+def _exact_quartiles(counted: DataFrame) -> DataFrame:
     """Exact interpolated quartiles per (horizon, label), at position (n - 1) * p
-    of the sorted returns, found through distributed running counts."""
+    of the sorted returns. `counted` has one row per distinct return with its
+    count `times`, so a return that many articles share is one row of the
+    distributed running count."""
     keys = ["horizon", "sentiment_label"]
-    counts = labelled.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    positioned = running_totals(labelled, keys, "ret").withColumn("pos", F.col("_running") - 1)
+    counts = counted.groupBy(*keys).agg(F.sum("times").alias("n"))
+    running = running_totals(counted, keys, "ret", value_col="times")
     wanted = counts.select(
         *keys, "n",
         F.explode(F.array(*[F.lit(p) for p in QUARTILES])).alias("p"),
     ).select(*keys, "n", "p", (F.col("p") * (F.col("n") - 1)).alias("at"))
     needed = wanted.select(*keys, F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("pos"))
-    values = positioned.join(F.broadcast(needed), [*keys, "pos"]).select(*keys, "pos", "ret")
+    holds = (F.col("pos") < F.col("_running")) & (F.col("pos") >= F.col("_running") - F.col("times"))
+    values = running.join(F.broadcast(needed), keys).where(holds).select(*keys, "pos", "ret")
     lo = values.select(*keys, F.col("pos").alias("lo_pos"), F.col("ret").alias("lo_ret"))
     hi = values.select(*keys, F.col("pos").alias("hi_pos"), F.col("ret").alias("hi_ret"))
     located = (
@@ -169,7 +172,11 @@ def return_box_stats(cases: DataFrame, approximate: bool = False, accuracy: int
     group whose rank is within n / accuracy of the exact position)."""
     keys = ["horizon", "sentiment_label"]
     labelled = _labelled(cases)
-    quartiles = _approx_quartiles(labelled, accuracy) if approximate else _exact_quartiles(labelled)
+    if approximate:
+        quartiles = _approx_quartiles(labelled, accuracy)
+    else:
+        labelled = labelled.groupBy(*keys, "ret").agg(F.count(F.lit(1)).alias("times"))
+        quartiles = _exact_quartiles(labelled)
     fences = quartiles.select(
         *keys, "q1", "q3",
         (F.col("q1") - WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("low_fence"),

@@ -85,10 +85,12 @@ def clean_prices(spark, tables_dir):
 
 
 def ingest_price_bars(spark, tables_dir):
-    """Clean landed bars into a new stored prices table and return the stored bars."""
+    """Clean landed bars into a new stored prices table and return the stored bars.
+    Reports the bars stored and all others, which `rejected_price_bars` lists."""
     candidates = stored_prices(spark, tables_dir)
     store = AppendOnlyTable(spark, f"{new_run_dir(spark, 'prices')}/prices", schemas.PRICES)
-    store.append(prices.new_price_bars(candidates, store.read()), store.next_batch_id())
+    inserted = store.append(prices.new_price_bars(candidates, store.read()), store.next_batch_id())
+    _report("ingest_price_bars", inserted=inserted, skipped=_t(spark, tables_dir, "price_bars").count() - inserted)
     return store.read()
 
 
@@ -142,31 +144,39 @@ def tag_tickers(spark, tables_dir):
     return tagging.tag_tickers(_t(spark, tables_dir, "articles"), _t(spark, tables_dir, "ticker_dictionary"))
 
 
-def _write_tags(spark, articles: DataFrame, changes: DataFrame, name: str) -> DataFrame:
-    """Write the changed rows' tags into a new article snapshot; return the changes as stored."""
-    run = new_run_dir(spark, name)
-    stored_changes = save_dataset(changes, f"{run}/tag_changes")
-    save_dataset(tagging.apply_tags(articles, stored_changes.select("id", "tickers", "changed")), f"{run}/articles")
-    return stored_changes
+def store_tags(spark, processed: DataFrame, folder: str, job: str) -> DataFrame:
+    """Append the tags of the changed articles to the tag table `folder`/tags, and
+    report how many articles were processed and updated.
+
+    Articles are not written again: `tagging.with_latest_tags` reads them with
+    their latest tags. Returns the processed rows as stored.
+    """
+    n_processed = write_counted(processed, f"{folder}/processed")
+    stored = spark.read.schema(processed.schema).parquet(f"{folder}/processed")
+    tags = AppendOnlyTable(spark, f"{folder}/tags", schemas.TAGS)
+    updated = tags.append(stored.where("changed").select("id", "tickers"), tags.next_batch_id())
+    _report(job, processed=n_processed, updated=updated)
+    return stored
 
 
 def enrich_articles(spark, tables_dir):
+    """Tag untagged articles and store the changed tags; one row per stored article."""
     articles = _t(spark, tables_dir, "articles")
-    changes = tagging.enrich_articles(articles, _t(spark, tables_dir, "ticker_dictionary"))
-    return _write_tags(spark, articles, changes, "enrich")
+    processed = tagging.enrich(articles, _t(spark, tables_dir, "ticker_dictionary"))
+    return tagging.with_untouched(store_tags(spark, processed, new_run_dir(spark, "enrich"), "enrich_articles"), articles)
 
 
 def retag_all_articles(spark, tables_dir):
-    articles = _t(spark, tables_dir, "articles")
-    changes = tagging.retag_all_articles(articles, _t(spark, tables_dir, "ticker_dictionary"))
-    return _write_tags(spark, articles, changes, "retag")
+    """Tag every article anew and store the changed tags."""
+    processed = tagging.retag_all_articles(_t(spark, tables_dir, "articles"), _t(spark, tables_dir, "ticker_dictionary"))
+    return store_tags(spark, processed, new_run_dir(spark, "retag"), "retag_all_articles")
 
 
 def enrich_articles_batch(spark, tables_dir, n: int = 1000):
-    articles = _t(spark, tables_dir, "articles")
-    processed = tagging.enrich(articles, _t(spark, tables_dir, "ticker_dictionary"), limit=n)
-    written = _write_tags(spark, articles, processed.select("id", "tickers", "changed", "found"), "enrich-batch")
-    return written.select("id", F.col("found").alias("tickers"), "changed")
+    """Tag at most `n` untagged articles and store the changed tags; returns what was found."""
+    processed = tagging.enrich(_t(spark, tables_dir, "articles"), _t(spark, tables_dir, "ticker_dictionary"), limit=n)
+    stored = store_tags(spark, processed, new_run_dir(spark, "enrich-batch"), "enrich_articles_batch")
+    return stored.select("id", F.col("found").alias("tickers"), "changed")
 
 
 def enrich_run_metrics(spark, tables_dir):
@@ -255,13 +265,17 @@ def _article_store(spark, tables_dir, name) -> AppendOnlyTable:
     return AppendOnlyTable(spark, f"{new_run_dir(spark, name)}/articles", schemas.ARTICLES, base=_t(spark, tables_dir, "articles"))
 
 
+def _append_entries(entries: DataFrame, registry: DataFrame, store: AppendOnlyTable, job: str) -> DataFrame:
+    """Append the entries' new articles; report them and the registered feeds' other entries."""
+    inserted = store.append(ingest.new_articles(entries, registry, store.read()), store.next_batch_id())
+    _report(job, inserted=inserted, skipped=ingest.registered(entries, registry).count() - inserted)
+    return store.appended()
+
+
 def ingest_news_entries(spark, tables_dir):
     """Append new articles from the landed entries; return the appended rows."""
-    entries = _t(spark, tables_dir, "news_entries")
-    store = _article_store(spark, tables_dir, "entries")
-    batch = store.next_batch_id()
-    store.append(ingest.new_articles(entries, _t(spark, tables_dir, "feed_registry"), store.read()), batch)
-    return store.appended()
+    entries, registry = _t(spark, tables_dir, "news_entries"), _t(spark, tables_dir, "feed_registry")
+    return _append_entries(entries, registry, _article_store(spark, tables_dir, "entries"), "ingest_news_entries")
 
 
 def rejected_entries(spark, tables_dir):
@@ -296,14 +310,12 @@ def unparsable_payloads(spark, tables_dir):
 
 
 def ingest_feed_payloads(spark, tables_dir):
+    """Parse landed documents once, set aside those that are no feeds, and append the others' new articles."""
     registry = _t(spark, tables_dir, "feed_registry")
-    payloads = _t(spark, tables_dir, "feed_payloads")
     run = new_run_dir(spark, "payloads")
-    save_dataset(feeds.unparsable_payloads(payloads, registry), f"{run}/unparsable_payloads")
-    store = AppendOnlyTable(spark, f"{run}/articles", schemas.ARTICLES, base=_t(spark, tables_dir, "articles"))
-    entries = feeds.parse_feeds(payloads, registry).drop("source")
-    store.append(ingest.new_articles(entries, registry, store.read()), store.next_batch_id())
-    return store.appended()
+    classified = save_dataset(feeds.classify_payloads(_t(spark, tables_dir, "feed_payloads"), registry), f"{run}/classified")
+    write_counted(feeds.set_aside(classified), f"{run}/unparsable_payloads")
+    return _append_entries(feeds.feed_entries(classified), registry, _article_store(spark, tables_dir, "payloads"), "ingest_feed_payloads")
 
 
 def stream_feed_payloads(spark, tables_dir):

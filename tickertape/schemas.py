@@ -52,6 +52,8 @@ MODEL_DATASET = _schema(
     "p0_date date, p1_date date, p2_date date, p5_date date, ret_1d double, ret_2d double, ret_5d double, "
     "sentiment double"
 )
+# Tags written to stored articles; the latest write of an id holds.
+TAGS = _schema("id bigint, tickers string")
 
 TABLES = {
     "feed_registry": FEED_REGISTRY,

@@ -81,14 +81,9 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at `path` (any Hadoop file system)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+    """Whether something is stored at `path` (any Hadoop file system)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
 
 
 def require_columns(df: DataFrame, required, what: str) -> DataFrame:
