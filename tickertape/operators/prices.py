@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import is_present, safe_double, safe_long
@@ -162,3 +162,39 @@ def revised_price_bars(
 def latest_prices(prices: DataFrame, ticker: str = "VNTX", k: int = 5) -> DataFrame:
     """The k newest stored bars of one ticker (case-sensitive)."""
     return prices.where(F.col("ticker") == ticker).orderBy(F.desc("date")).limit(k).select(*STORED_COLUMNS)
+
+
+def price_fetch_report(
+    bars: DataFrame,
+    dictionary: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """One row per ticker of the universe: bars landed, stored and rejected by
+    reason, first and last stored date, trading days missing in between, and
+    bars that only match when case is ignored (`n_other_case`).
+
+    Everything is counted per ticker before it is joined.
+    """
+    tickers = universe(dictionary)
+    stored = scan_price_bars(bars, dictionary, as_of, lookback_days).select("ticker", "date")
+    landed = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_landed"))
+    reasons = ("outside_window", "missing_price", "duplicate")
+    rejected = rejected_price_bars(bars, dictionary, as_of, lookback_days).groupBy("ticker").agg(
+        *[F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in reasons]
+    )
+    # One row per trading day, numbered, whatever the number of bars.
+    days = stored.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+    spans = stored.join(days, "date").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_stored"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        (F.max("day") - F.min("day") + 1 - F.count(F.lit(1))).alias("n_missing_days"),
+    )
+    other = landed.join(tickers, "ticker", "left_anti").groupBy(F.lower("ticker").alias("_lower")).agg(F.sum("n_landed").alias("n_other_case"))
+    joined = tickers.withColumn("_lower", F.lower("ticker")).join(other, "_lower", "left")
+    for counts in (landed, rejected, spans):
+        joined = joined.join(counts, "ticker", "left")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return joined.select(
+        "ticker", count("n_landed"), count("n_stored"), *[count(f"n_{reason}") for reason in reasons],
+        "first_date", "last_date", count("n_missing_days"), count("n_other_case"),
+    )

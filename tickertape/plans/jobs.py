@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import ingest, maintenance, model, prices, returns, sentiment, stats, tagging
+from ..operators import ingest, maintenance, model, panel, prices, returns, sentiment, stats, tagging
 from ..session import new_run_dir
 from ..sources import dictionary as dictionary_source
 from ..sources import feeds
@@ -106,6 +106,11 @@ def revised_price_bars(spark, tables_dir):
     return prices.revised_price_bars(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "ticker_dictionary"))
 
 
+def price_fetch_report(spark, tables_dir):
+    """What the landed bars gave for every ticker of the universe."""
+    return prices.price_fetch_report(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "ticker_dictionary"))
+
+
 def latest_prices(spark, tables_dir):
     return prices.latest_prices(stored_prices(spark, tables_dir), "VNTX", 5)
 
@@ -492,6 +497,19 @@ def sentiment_return_report(spark, tables_dir):
     return stats.sentiment_return_report(materialized_model(spark, tables_dir, "report"))
 
 
+# -- panel -------------------------------------------------------------------
+
+def build_ticker_day_panel(spark, tables_dir):
+    """Build and store the table of tickers by trading day; return it."""
+    rows = panel.ticker_day_panel(stored_prices(spark, tables_dir), _scored(spark, tables_dir))
+    return save_dataset(rows, f"{new_run_dir(spark, 'panel')}/ticker_day_panel")
+
+
+def sentiment_event_study(spark, tables_dir):
+    """How prices move against the market from 5 bars before to 10 after good, bad and neutral news."""
+    return panel.sentiment_event_study(build_ticker_day_panel(spark, tables_dir))
+
+
 # -- model -------------------------------------------------------------------
 
 def _targets(spark, tables_dir) -> DataFrame:
