@@ -20,16 +20,14 @@ s is the sum; when s is not 0 it gains 0.292 in magnitude per "!" (at most
 4); the score is s / sqrt(s^2 + 15), rounded to 4 decimals, and 0 when the
 text holds no lexicon word.
 
-Design. The lexicon and modifier tables are parameters of the scorer, small
-and of fixed size. Up to a checked bound they are read once into a map
-literal of the plan, and each article is scored inside its own row with
-higher-order array functions: no explode, no shuffle, no Python. A larger
-lexicon is joined as a table instead (see `Lexicon`).
+Design. The lexicon and modifier tables are joined to the words of each text
+by equality, whatever their size. Only the words found, with their positions,
+are regrouped per text; the texts themselves stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WHITESPACE_RUN, scoring_text
@@ -53,25 +51,20 @@ def _compound(total, has_words, bangs):
     return F.when(has_words, F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)).otherwise(F.lit(0.0))
 
 
-def _context_value(valence, all_caps, mixed, pos, words, contrast_at, contrast_weight):
-    """One lexicon word's value from its neighbours in `words`, an array of
-    (pos, degree, negator) structs of the same text."""
+def _context_value(word, before, mixed, contrast):
+    """One lexicon word's value. `before` holds the last few lexicon and modifier words ahead of it, by position."""
     scales = F.array(*[F.lit(x) for x in DISTANCE_SCALES])
-    v = F.when(mixed & all_caps, F.when(valence > 0, valence + ALL_CAPS_GAIN).otherwise(valence - ALL_CAPS_GAIN)).otherwise(valence)
+    valence, pos = word["valence"], word["pos"]
+    v = F.when(mixed & word["all_caps"], F.when(valence > 0, valence + ALL_CAPS_GAIN).otherwise(valence - ALL_CAPS_GAIN)).otherwise(valence)
 
     def context_step(acc, k):
-        prev = F.get(F.filter(words, lambda w: w["pos"] == pos - k), 0)
+        prev = F.get(F.filter(before, lambda w: w["pos"] == pos - k), 0)
         degree = F.coalesce(prev["degree"], F.lit(0.0)) * F.element_at(scales, k)
         boosted = acc + F.when(acc < 0, -degree).otherwise(degree)
         return boosted * F.coalesce(prev["negator"], F.lit(1.0))
 
     v = F.aggregate(F.sequence(F.lit(1), F.lit(len(DISTANCE_SCALES))), v, context_step)
-    position = (
-        F.when(contrast_at.isNull(), F.lit(1.0))
-        .when(pos < contrast_at, F.lit(BEFORE_CONTRAST))
-        .when(pos > contrast_at, contrast_weight)
-        .otherwise(F.lit(1.0))
-    )
+    position = F.when(pos < contrast["pos"], F.lit(BEFORE_CONTRAST)).when(pos > contrast["pos"], contrast["weight"]).otherwise(F.lit(1.0))
     return v * position
 
 
@@ -112,25 +105,21 @@ class Lexicon:
             "_row", "_mixed", "pos", "valence", "degree", "negator", "contrast",
             (F.col("stripped").rlike(r"\p{Lu}") & ~F.col("stripped").rlike(r"\p{Ll}")).alias("all_caps"),
         )
+        # A word's context lies at most three places back in the sorted words, so each text takes one pass.
         per_text = annotated.groupBy("_row").agg(
             F.first("_mixed").alias("_mixed"),
-            F.collect_set(F.struct("pos", "valence", "degree", "negator", "contrast", "all_caps")).alias("words"),
-        )
-        contrast_at = F.array_min(F.transform(F.filter("words", lambda w: w["contrast"].isNotNull()), lambda w: w["pos"]))
-        with_contrast = per_text.withColumn("_contrast_at", contrast_at).withColumn(
-            "_contrast_weight", F.get(F.filter("words", lambda w: w["pos"] == F.col("_contrast_at")), 0)["contrast"]
-        )
-        values = F.transform(
-            F.filter("words", lambda w: w["valence"].isNotNull()),
-            lambda w: _context_value(
-                w["valence"], w["all_caps"], F.col("_mixed"), w["pos"], F.col("words"),
-                F.col("_contrast_at"), F.col("_contrast_weight"),
-            ),
+            F.array_sort(F.collect_set(F.struct("pos", "valence", "degree", "negator", "all_caps"))).alias("words"),
+            F.min(F.when(F.col("contrast").isNotNull(), F.struct("pos", F.col("contrast").alias("weight")))).alias("_contrast"),
+            F.bool_or(F.col("valence").isNotNull()).alias("_has"),
         )
-        totals = with_contrast.select(
-            "_row",
-            F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x).alias("_total"),
-            (F.size(values) > 0).alias("_has"),
+        reach = len(DISTANCE_SCALES)
+
+        def value(w, i):
+            before = F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)))
+            return F.when(w["valence"].isNull(), 0.0).otherwise(_context_value(w, before, F.col("_mixed"), F.col("_contrast")))
+
+        totals = per_text.select(
+            "_row", "_has", F.aggregate(F.transform("words", value), F.lit(0.0), lambda acc, x: acc + x).alias("_total")
         )
         joined = keyed.join(totals, "_row", "left")
         scored = joined.withColumn(
