@@ -8,12 +8,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import texts as plain
-from tickertape.llm import chat, decontaminate, jobs, mixing, near_duplicates, pii, quality, repeats, secret_scan, tokens, urls
+from tickertape.llm import chat, decontaminate, hashing, jobs, mixing, near_duplicates, pii, quality, repeats, secret_scan, tokens, urls
 from tickertape.llm.spans import written
 from tickertape.llm.tables import stored
 
@@ -245,6 +246,15 @@ def test_alignment_within_a_band():
         assert near_duplicates.aligned(np.array(a), np.array(b), 60) == longest(a, b)
 
 
+def test_batches_in_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(["abc", None, "", "x" * 50, "de", "f"]), pa.array(range(6))], ["text", "n"])
+    for size in (1, 3, 5, 1000):
+        parts = list(hashing.in_parts(batch, part_bytes=size))
+        assert [n for p in parts for n in p["n"].to_pylist()] == list(range(6))
+        assert all(p.num_rows == 1 or sum(len(t or "") for t in p["text"].to_pylist()) <= size for p in parts)
+    assert list(hashing.in_parts(batch.slice(0, 0))) == []
+
+
 def test_connected_components(spark):
     links = [(f"{i:04d}", f"{i + 1:04d}") for i in range(60)] + [("a", "b"), ("c", "b")]
     got = near_duplicates.components(spark.createDataFrame(links, "a string, b string").select(F.col("a").cast("binary").alias("a"), F.col("b").cast("binary").alias("b")))

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+PART_BYTES = 4_000_000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _random = np.random.default_rng(20_011)
@@ -19,6 +24,19 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def in_parts(batch: pa.RecordBatch, text: str = "text", part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of a batch in slices of about `part_bytes` of text, which bounds the memory that hashing takes.
+
+    A longer text is a slice of its own.
+    """
+    ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0), np.int64))]
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + part_bytes, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a string column, and the index of each word's text.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.llm.hashing import mixed, sequences, word_hashes
+from tickertape.llm.hashing import in_parts, mixed, sequences, word_hashes
 from tickertape.llm.tables import packed, stored, unpacked
 
 SHINGLE = 5
@@ -118,7 +118,7 @@ def _sketched(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """Per document its id, a hash of the raw text, its content (null without words) and its sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             run, of = shingled(batch["text"])
             values, which = sketches(run, of)
             content, found = np.zeros((batch.num_rows, 2), np.uint64), np.full((batch.num_rows, SKETCHES), 0, np.uint64)
@@ -159,7 +159,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in (whole.slice(k, 500) for k in range(0, whole.num_rows, 500)):
+            for batch in (both for part in in_parts(whole, "a") for both in in_parts(part, "b")):
                 n, sides = batch.num_rows, []
                 for name in ("a", "b"):
                     run, of = shingled(batch[name])
