@@ -219,6 +219,17 @@ def test_near_duplicates(docs, rows):
     assert sorted((r["doc_id"], r["group_id"]) for r in got.collect()) == _classes(rows)
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    """Pages made up for the test: 70% template, and two copies of each with six words changed between them."""
+    template, rows = plain.prose(1, 235, 10**6), []
+    for k in range(80):
+        own = plain.prose(k + 2, 65, 10**6).split()
+        edited = [f"x{k}" if i % 10 == 5 and i < 60 else w for i, w in enumerate(own)]
+        rows += [(2 * k, f"{template} {' '.join(own)}", "s"), (2 * k + 1, f"{template} {' '.join(edited)}", "s")]
+    got = near_duplicates.group(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r["doc_id"], r["group_id"]) for r in got.collect()) == [(i, i - i % 2) for i in range(160)]
+
+
 def test_one_of_each_group_stays(docs):
     kept = near_duplicates.keep_first(docs)
     firsts = near_duplicates.group(docs).where("is_first").select("doc_id", "raw").distinct()

@@ -5,7 +5,9 @@ order of the text. Shingles carry their occurrence number, so a phrase said twic
 twice. Two texts share a sketch with a probability that falls with their edits.
 Texts that share one are candidates; aligning them within a band decides.
 
-The method follows Marcais, DeBlasio, Pandey and Kingsford (2019).
+The method follows Marcais, DeBlasio, Pandey and Kingsford (2019). It finds most
+links at little cost. A prefix filter on the rarest shingles (Xiao et al., 2011) then
+finds every link that is left between two groups.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ SIMILARITY = 0.8
 SKETCHES = 12
 KEPT = 3
 NEXT = 4
+# Share of the texts that tells which shingles are common, and the most shingles kept as such.
+COUNTED = 0.1
+COMMON = 100_000
 
 
 def shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +59,21 @@ def occurrences(run: np.ndarray, of: np.ndarray) -> np.ndarray:
     return out
 
 
+def rarest(run: np.ndarray, of: np.ndarray, common: tuple[np.ndarray, np.ndarray], threshold: float) -> list[np.ndarray]:
+    """Per text with shingles its first ones in an order that all texts share, rare ones before `common` ones.
+
+    Two texts that match `threshold` of their shingles have one of these in
+    common, whatever the order. That common ones come late only saves comparisons.
+    """
+    known, levels = common
+    keys = mixed(run + mixed(occurrences(run, of))) >> np.uint64(6)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, run), len(known) - 1)
+        keys |= np.where(known[at] == run, levels[at], np.uint64(0)) << np.uint64(58)
+    ends = np.r_[np.flatnonzero(np.r_[True, np.diff(of) != 0]), len(of)] if len(of) else np.zeros(1, np.int64)
+    return [np.sort(keys[a:b])[: int((1 - threshold) * (b - a) + 1e-6) + 1].view(np.int64) for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def sketches(run: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order MinHash sketches (one row per text with shingles) and the texts' indexes."""
     if not len(run):
@@ -114,8 +134,24 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool
     return aligned(a, b, int((total - 2 * needed) + 1)) >= needed
 
 
-def _sketched(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Per document its id, a hash of the raw text, its content (null without words) and its sketches."""
+def _common(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that occur in many texts, sorted, and the logarithm of how often each was seen in a part of the texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in in_parts(whole)):
+            values, n = np.unique(shingled(batch["text"])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+
+    counts = docs.select(F.col(f"`{text}`").alias("text")).sample(COUNTED, seed=1).mapInArrow(count, "shingle long, n long")
+    most = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    shingles, n = most["shingle"].to_numpy().view(np.uint64), most["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], np.log2(n[order]).astype(np.uint64)
+
+
+def _sketched(docs: DataFrame, text: str, doc_id: str, threshold: float) -> DataFrame:
+    """Per document its id, a hash of the raw text, its content (null without words), its sketches, size and rarest shingles."""
+    common = _common(docs, text)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole)):
@@ -131,11 +167,13 @@ def _sketched(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
             has = np.isin(np.arange(batch.num_rows), which)
             key = pa.array([c.tobytes() if h else None for c, h in zip(content, has, strict=True)], pa.binary())
             lists = pa.array([v if h else None for v, h in zip(list(found.view(np.int64)), has, strict=True)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["raw"], key, lists], ["doc_id", "raw", "content", "sketches"])
+            size, rare = np.bincount(of, minlength=batch.num_rows), iter(rarest(run, of, common, threshold))
+            rare = pa.array([next(rare) if h else None for h in has], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["raw"], key, lists, pa.array(size), rare], ["doc_id", "raw", "content", "sketches", "size", "rare"])
 
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     df = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(t).alias("raw"), t.alias("text"))
-    return df.mapInArrow(sketch, "doc_id long, raw long, content binary, sketches array<long>")
+    return df.mapInArrow(sketch, "doc_id long, raw long, content binary, sketches array<long>, size long, rare array<long>")
 
 
 def _candidates(waiting: DataFrame) -> DataFrame:
@@ -152,6 +190,26 @@ def _candidates(waiting: DataFrame) -> DataFrame:
     return both.where(F.col("content") != F.col("other")).select(F.least("content", "other").alias("leader"), F.greatest("content", "other").alias("member")).distinct()
 
 
+def _left_over(contents: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (leader, member) of texts in different groups that can still be similar.
+
+    Similar texts share some of their rarest shingles. Those shared, and all that
+    follow the rarest ones in one of the texts, are the most that the two can match.
+    From the first shared one on, both must have enough shingles left as well.
+    """
+    grouped = contents.join(roots, F.col("content") == F.col("node"), "left")
+    rare = grouped.select("content", F.xxhash64(F.coalesce("root", "content")).alias("root"), "size", (F.col("size") - F.size("rare")).alias("later"), F.posexplode("rare").alias("place", "shingle"))
+    between = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("shingle")
+    rare = stored(rare.join(stored(between, "near-between"), "shingle").withColumn("rest", F.col("size") - F.col("place")), "near-rare")
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("content", "root", "size", "later", "rest")]) for side in "ab")
+    needed = threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("root_a") < F.col("root_b")) & (F.least("size_a", "size_b") >= needed))
+    met = met.groupBy("content_a", "content_b").agg(
+        F.count("*").alias("n"), F.max(F.least("rest_a", "rest_b")).alias("rest"), F.first(F.greatest("later_a", "later_b")).alias("later"), F.first(needed).alias("needed"))
+    met = met.where("rest >= needed and n + later >= needed")
+    return met.select(F.least("content_a", "content_b").alias("leader"), F.greatest("content_a", "content_b").alias("member"))
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """`pairs` (leader, member) with `same`, whether their texts are similar."""
     both = pairs.join(texts.select(F.col("content").alias("member"), F.col("text").alias("b")), "member")
@@ -204,26 +262,33 @@ def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", do
     ids last; `is_first` holds for the row to keep, and for its exact repeats.
     Documents without words stand alone. Repeated rows keep a row each.
 
-    Texts that share a sketch are not compared all with all (see `_candidates`),
-    so work and data moved grow with the number of documents, not of pairs. At
-    the default threshold two similar texts share a sketch with a probability of
-    0.9998. In a large group whose texts drifted apart, a few links that hold it
-    together can be missed.
+    Texts that share a sketch are not compared all with all (see `_candidates`);
+    this forms most groups with work that grows with the number of documents.
+    Texts of different groups are then compared wherever they can be similar
+    (see `_left_over`), so no link between two groups is missed. That work grows
+    with the number of such pairs.
     """
-    marked = stored(_sketched(docs, text, doc_id), "near-sketches")
+    marked = stored(_sketched(docs, text, doc_id, threshold), "near-sketches")
     contents = stored(marked.where(F.col("content").isNotNull()).groupBy("content").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "raw")).alias("first"), F.min("sketches").alias("sketches")), "near-contents")
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "raw")).alias("first"), *[F.min(c).alias(c) for c in ("sketches", "size", "rare")]), "near-contents")
     after = F.slice(F.concat("sketches", "sketches"), F.col("sketch") + 2, NEXT)
     buckets = contents.select("content", "sketches", F.posexplode("sketches").alias("sketch", "value")).select(
         "content", F.xxhash64("sketch", "value").alias("bucket"), after.alias("after"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     waiting = stored(buckets.join(shared, "bucket"), "near-buckets")
-    needed = contents.join(waiting.select("content").distinct(), "content", "left_semi").select("content", F.col("first.doc_id").alias("doc_id"), F.col("first.raw").alias("raw"))
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.xxhash64(t).alias("hash"), t.alias("text"))
-    texts = stored(source.join(needed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("raw"))).select("content", "text").dropDuplicates(["content"]), "near-texts")
-    judged = _compared(stored(_candidates(waiting), "near-pairs"), texts, threshold)
-    roots = components(judged.where("same").select(F.col("leader").alias("a"), F.col("member").alias("b")))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        used = pairs.select(F.explode(F.array("leader", "member")).alias("content")).distinct()
+        needed = contents.join(used, "content", "left_semi").select("content", F.col("first.doc_id").alias("doc_id"), F.col("first.raw").alias("raw"))
+        needed = stored(needed, "near-needed")  # its size is known then: a small one is sent to the texts
+        texts = source.join(needed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("raw"))).select("content", "text").dropDuplicates(["content"])
+        return _compared(pairs, stored(texts, "near-texts"), threshold).where("same").select(F.col("leader").alias("a"), F.col("member").alias("b"))
+
+    roots = components(links(stored(_candidates(waiting), "near-pairs")))
+    missing = links(stored(_left_over(contents, roots, threshold), "near-pairs"))
+    roots = components(missing.unionByName(roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
     firsts = contents.select("content", "first")
     joined = firsts.join(roots, F.col("content") == F.col("node"), "left").select("content", "first", F.coalesce("root", "content").alias("root"))
     firsts = joined.join(joined.groupBy("root").agg(F.min("first").alias("least")), "root").select("content", F.col("least").alias("first"))
