@@ -109,6 +109,17 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert right >= 0.98 * held.count()
 
 
+def test_random_keys_without_digits(spark):
+    """Keys and identifiers are made up here."""
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    words = "get user account price total index count parse file name value table order state update market report source".split()
+    rows = [(i, f"token={''.join(rng.choices(letters + '0123456789', k=24))} {'_'.join(rng.choices(words, k=4))} {'_'.join(rng.choices(words, k=2))}", "s") for i in range(400)]
+    rows += [(1000 + i, "".join(rng.choices(letters, k=24)), "s") for i in range(20)]
+    found = {r["doc_id"]: r["n"] for r in secret_scan.find(spark.createDataFrame(rows, SCHEMA)).select("doc_id", (F.size("secrets") - F.size("base")).alias("n")).collect()}
+    assert sum(found[1000 + i] for i in range(20)) >= 19 and sum(found[i] for i in range(400)) <= 8
+
+
 def test_url_rules(spark, sf0001):
     """Hosts and paths made up for the test, and the stored pages."""
     given = [None, "", "no scheme", "http://", "HTTP://Sub.Example.ORG/es/x?q#f", "https://example.org/en/12", "x://org", "a://b.com/de/", "a://com/fr/1", "a://xcom/fr/1", "http://a.org?x=/de/", "s://é.org/ü#://"]

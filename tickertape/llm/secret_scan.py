@@ -15,11 +15,11 @@ PATTERNS = {
     "assign": r"""(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": "AKIA[A-Z0-9]{16,}+",
     "hex": "[0-9a-f]{24,}+",
-    # Long runs that hold a digit; what the models judge.
-    "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}+",
+    # Long runs, with or without digits; what the models judge.
+    "random": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
 }
 LEAST_ASSIGNED = 6
-IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{9,}+"
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{9,14}+(?![A-Za-z0-9+/_=-])"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Place 0 stands for every other character.
@@ -51,7 +51,8 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled strings (value, random) out of the documents themselves.
 
     Random strings are the values that the fixed patterns find; ordinary ones
-    are words and identifiers of ten characters or more without such a value.
+    are words and identifiers of 10 to 15 characters. Longer ones are what the models
+    judge, and a random key among them would teach its own pairs as ordinary.
     """
     df = _patterns(docs, text)
     values = F.concat(F.transform("assign", lambda s: _assigned(s["value"])), F.transform("access", lambda s: s["value"]), F.transform("hex", lambda s: s["value"]))
@@ -88,17 +89,35 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     return F.when(F.length(value) > 1, total / (F.length(value) - 1)).otherwise(F.lit(0.0))
 
 
-def find(docs: DataFrame, ratios: list[float] | None = None, text: str = "text", threshold: float = 0.0) -> DataFrame:
+def fit(samples: DataFrame) -> tuple[list[float], float]:
+    """The ratios of `train` on four fifths of the values, and the threshold that tells the others apart best.
+
+    The threshold has the least sum of two shares: random values below it and
+    ordinary ones that reach it; of equal ones it is the lowest, just above the ordinary values. It is 0 if either kind is missing among the held-out values.
+    """
+    part = F.pmod(F.xxhash64("value"), F.lit(5))
+    ratios = train(samples.where(part > 0))
+    held = samples.where(part == 0).distinct().select("random", F.round(likelihood_ratio(F.col("value"), ratios), 2).alias("ratio"))
+    counts = held.groupBy("random", "ratio").agg(F.count("*").alias("n")).collect()
+    ratio, n, random = (np.array([r[c] for r in counts]) for c in ("ratio", "n", "random"))
+    if len(set(random.tolist())) < 2:
+        return ratios, 0.0
+    wrong = lambda t: n[random & (ratio < t)].sum() / n[random].sum() + n[~random & (ratio >= t)].sum() / n[~random].sum()
+    return ratios, float(min(sorted({*ratio.tolist(), *(ratio + 0.01).tolist()}), key=wrong))
+
+
+def find(docs: DataFrame, ratios: list[float] | None = None, text: str = "text", threshold: float | None = None) -> DataFrame:
     """`docs` with `base` and `secrets`: the spans of the fixed patterns, and those plus the random-looking strings.
 
-    A string of 16 or more letters, digits and `+/_=-` with a digit in it counts
-    as random if its mean log-likelihood ratio reaches `threshold` and it overlaps no
+    A string of 16 or more letters, digits and `+/_=-` counts as random if its mean log-likelihood ratio reaches `threshold` and it overlaps no
     fixed span. Spans are ordered by start, then by kind as in `KINDS`. Without
-    `ratios` the models are trained on samples from the same documents. Null and
+    `ratios` the models are trained, and the threshold is set, on samples from the same
+    documents; with `ratios` the threshold is 0 unless given. Null and
     empty texts have no spans; rows stay one for one. Input columns named like a
     result are replaced.
     """
-    ratios = train(labelled_samples(docs, text)) if ratios is None else ratios
+    ratios, fitted = fit(labelled_samples(docs, text)) if ratios is None else (ratios, 0.0)
+    threshold = fitted if threshold is None else threshold
     df = _patterns(docs, text).select("row", F.concat("assign", "access", "hex").alias("base"), "random")
     random = F.filter(apart(F.col("random"), F.col("base")), lambda s: likelihood_ratio(s["value"], ratios) >= threshold)
     order = F.array(*[F.lit(k) for k in KINDS])
