@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm import decontaminate, mixing, near_duplicates, pii, quality, repeats, secret_scan, tokens, urls
+from tickertape.llm import decontaminate, mixing, near_duplicates, pii, quality, repeats, secret_scan, shingle_join, tokens, urls
 from tickertape.llm.spans import of_kind, written
 from tickertape.llm.tables import read
 
@@ -75,3 +75,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, named by the group's least document id."""
     return near_duplicates.group(read(spark, tables_dir, "documents")).select("doc_id", "group_id", "is_first")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of distinct four-word shingles and the least document that links of 85% similarity lead to."""
+    return shingle_join.group(read(spark, tables_dir, "documents"))
