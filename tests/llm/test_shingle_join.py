@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import texts as plain
@@ -59,6 +60,14 @@ def test_all_links_count(spark, sf0001, monkeypatch, given, blocks):
         assert len({r[2] for r in expected}) < len(rows) - 5
 
 
+def test_slices_of_a_column_have_the_same_shingles():
+    texts = pa.array([plain.prose(k, 9).title() if k % 3 else None for k in range(9)])
+    whole, of = shingle_join.shingle_sets(texts)
+    for k in range(9):
+        run, _ = shingle_join.shingle_sets(texts.slice(k, 1))
+        assert run.tolist() == whole[of == k].tolist() and len(run) == (6 if k % 3 else 0)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.group(docs).collect() == []

@@ -47,7 +47,7 @@ SHARED = "part long, keys binary, sizes binary, counts binary, shingles binary,
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, in order, and each one's text. Fewer words than `size` are one shingle."""
-    words, owner = word_hashes(pc.ascii_lower(texts.cast(pa.large_string())))
+    words, owner = word_hashes(pc.ascii_lower(texts))
     run, at = sequences(words, owner, size)
     of = owner[at]
     counts = np.bincount(owner, minlength=len(texts))
