@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm import decontaminate, mixing, near_duplicates, pii, quality, repeats, secret_scan, shingle_join, tokens, urls
+from tickertape.llm import decontaminate, mixing, near_duplicates, pii, quality, repeats, secret_scan, shingle_join, tokens, urls, whitening
 from tickertape.llm.spans import of_kind, written
 from tickertape.llm.tables import read
 
@@ -80,3 +80,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of distinct four-word shingles and the least document that links of 85% similarity lead to."""
     return shingle_join.group(read(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's first four whitened coordinates, a row each, with what the fit says of the component."""
+    df, model = whitening.whiten(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    df = df.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    n, explained, error = (model.n, model.explained.tolist(), model.identity_error) if model else (0, [], 0.0)
+    shares = F.array(*[F.lit(x) for x in explained]).cast("array<double>")
+    return df.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
