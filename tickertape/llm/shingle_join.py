@@ -41,8 +41,9 @@ FREQUENT = 0.001
 # Rows and columns of the dense pieces that the product is made of.
 STRIP, COLUMNS = 256, 2048
 
-MESSAGE = "block long, keys binary, sizes binary, counts binary, shingles binary"
-SHARED = "part long, keys binary, sizes binary, counts binary, shingles binary, levels binary"
+SLICE_ROWS = 60_000  # so that two bytes name a row
+MESSAGE = ("block", "slice", "rows", "shingles", "levels", "keys", "sizes")
+MESSAGE_SCHEMA = "block long, slice long, rows binary, shingles binary, levels binary, keys binary, sizes binary"
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -112,110 +113,107 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _messages(group: np.ndarray, keys: np.ndarray, sizes: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Entries sorted by (group, key), as one row per group: its keys, their sizes and numbers of entries, and the entries."""
-    if not len(group):
-        return
-    rows = np.flatnonzero(_changes(group, keys))
-    starts = np.flatnonzero(_changes(group[rows]))
-    counts = np.diff(np.r_[rows, len(group)]).astype(np.int32)
-    for a, b in zip(starts, np.r_[starts[1:], len(rows)], strict=True):
-        start, end = rows[a], rows[b] if b < len(rows) else len(group)
-        yield int(group[start]), keys[rows[a:b]].tobytes(), sizes[rows[a:b]].astype(np.int32).tobytes(), counts[a:b].tobytes(), *[c[start:end] for c in columns]
-
-
-def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Key and size of every entry of a group's messages."""
-    column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    counts = column("counts", np.int32)
-    return np.repeat(column("keys", np.int64), counts), np.repeat(column("sizes", np.int32), counts)
-
-
 def _dealt(docs: DataFrame, text: str, size: int, bits: int, frequent: np.ndarray, parts: int) -> DataFrame:
-    """The matrix in 2^bits blocks of columns.
+    """The matrix in 2^bits blocks of columns, a row per block and slice of documents.
 
-    A block is named by the first bits of its shingles, of which the next 48 are kept.
-    Entries of `frequent` shingles, given from rare to common, go to blocks below 0, by row, as their places in that list.
-    Each task sends a set once.
+    A block is named by the first bits of its shingles, of which the next 48 are kept; the rows of a slice are
+    named by their places in it. What its places stand for, and its `frequent` shingles (given from rare to common, and sent as places in that list),
+    go to a block below 0. Each task sends a set once. A slice is named by its content, so it keeps its name if its task runs again.
     """
     place = np.argsort(frequent)
     known = docs.sparkSession.sparkContext.broadcast((frequent[place], place.astype(np.uint64)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        for batch in (part for whole in batches for part in in_parts(whole)):
+        slices = (part for whole in batches for start in range(0, whole.num_rows, SLICE_ROWS) for part in in_parts(whole.slice(start, SLICE_ROWS)))
+        for batch in slices:
             run, of = shingle_sets(batch["text"], size)
             keys, sizes, which = _keys(run, of)
             _, once = np.unique(keys, return_index=True)
             once = np.array([i for i in once if keys[i] not in sent], np.int64)
             sent.update(keys[once].tolist())
             row = np.full(batch.num_rows, -1)
-            row[which[once]] = once
-            run, row = run[row[of] >= 0], row[of][row[of] >= 0]
+            row[which[once]] = np.arange(len(once))
+            run, row = run[row[of] >= 0], row[of][row[of] >= 0].astype(np.uint16)
             if not len(run):
                 continue
+            keys, sizes = keys[once], sizes[once].astype(np.int32)
+            name = int(np.bitwise_xor.reduce(mixed(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64))).view(np.int64))
             often, places = np.isin(run, known.value[0]), np.zeros(len(run), np.uint64)
             places[often] = known.value[1][np.searchsorted(known.value[0], run[often])]
+            found = [(-1 - name % parts, name, row[often].tobytes(), places[often].tobytes(), None, keys.tobytes(), sizes.tobytes())]
+            run, row = run[~often], row[~often]
+            order = np.argsort(run, kind="stable")
+            run, row = run[order], row[order]
             block = (run >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(run), np.int64)
-            block[often] = -1 - keys[row[often]] % parts
-            value = np.where(often, places, run << np.uint64(bits) >> np.uint64(16))
-            order = np.lexsort((row, block))
-            columns = zip(*_messages(block[order], keys[row[order]], sizes[row[order]], value[order]), strict=True)
-            block, ids, lengths, counts, values = columns
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (block, ids, lengths, counts, [_packed(v) for v in values])], MESSAGE.replace(" long", "").replace(" binary", "").split(", "))
+            value, starts = run << np.uint64(bits) >> np.uint64(16), np.flatnonzero(_changes(block))
+            for a, b in zip(starts, np.r_[starts[1:], len(run)], strict=True) if len(run) else ():
+                found.append((int(block[a]), name, row[a:b].tobytes(), _packed(value[a:b]), None, None, None))
+            yield _batch(found)
+
+    return docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(deal, MESSAGE_SCHEMA)
+
+
+def _batch(messages: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*messages, strict=True)) or [()] * len(MESSAGE)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if k < 2 else pa.binary()) for k, c in enumerate(columns)], MESSAGE)
+
 
-    return docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(deal, MESSAGE)
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].drop_null().to_pylist()), kind)
 
 
 def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
     """The rows that can have a partner: key, size, all shared shingles, and `head`, those of the first few that are shared.
 
     A set of n shingles shares at least `percent` of them with a partner, so one of the first n - needed + 1 in any
-    order common to all sets. Here that is by number of sets.
+    order common to all sets. Here that is by number of sets, to a power of two.
     """
 
     def count(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        keys, sizes = _entries(table)
-        shingles = _unpacked(b"".join(table["shingles"].to_pylist()))
-        order = np.lexsort((keys, shingles))
-        keys, sizes, shingles = keys[order], sizes[order], shingles[order]
-        new = _changes(shingles, keys)
-        keys, sizes, shingles = keys[new], sizes[new], shingles[new]
-        if block < 0:  # frequent ones, by their place in the list
-            levels = np.full(len(keys), np.iinfo(np.int32).max, np.int32)
-            part = np.full(len(keys), -1 - block)
-        else:
-            levels = np.unique(shingles, return_inverse=True, return_counts=True)
-            levels = levels[2][levels[1]].astype(np.int32)
-            shared = levels > 1
-            keys, sizes, shingles, levels = keys[shared], sizes[shared], shingles[shared] << np.uint64(16) >> np.uint64(bits), levels[shared]
-            shingles |= np.uint64(block << 64 - bits if bits else 0)
-            part = keys % parts
-        order = np.lexsort((keys, part))
-        found = list(_messages(part[order], keys[order], sizes[order], shingles[order], levels[order]))
-        columns = list(zip(*found, strict=True)) or [()] * 6
-        arrays = [pa.array(columns[0], pa.int64()), *[pa.array([x if isinstance(x, bytes) else x.tobytes() for x in c], pa.binary()) for c in columns[1:]]]
-        return pa.Table.from_arrays(arrays, SHARED.replace(" long", "").replace(" binary", "").split(", "))
+        if block < 0:
+            return table
+        rows, shingles = _joined(table, "rows", np.uint16), _unpacked(b"".join(table["shingles"].to_pylist()))
+        lengths = [len(x) // 2 for x in table["rows"].to_pylist()]
+        order = np.argsort(shingles, kind="stable")
+        first = np.flatnonzero(_changes(shingles[order]))
+        seen = np.diff(np.r_[first, len(order)])
+        levels = np.zeros(len(order), np.uint8)
+        levels[order] = np.repeat(np.where(seen > 1, np.log2(seen).astype(np.uint8), 0), seen)
+        shingles = shingles << np.uint64(16) >> np.uint64(bits) | np.uint64(block << 64 - bits if bits else 0)
+        found, start = [], 0
+        for name, length in zip(table["slice"].to_pylist(), lengths, strict=True):
+            own = start + np.flatnonzero(levels[start : start + length])
+            found.append((-1 - name % parts, name, rows[own].tobytes(), shingles[own].tobytes(), levels[own].tobytes(), None, None))
+            start += length
+        return pa.Table.from_batches([_batch(found)])
 
     def gather(table: pa.Table) -> pa.Table:
-        keys, sizes = _entries(table)
-        shingles, levels = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("shingles", np.uint64), ("levels", np.int32)))
-        order = np.lexsort((shingles, levels, keys))
-        keys, sizes, shingles, levels = keys[order], sizes[order], shingles[order], levels[order]
-        new = _changes(keys, levels, shingles)
-        keys, sizes, shingles = keys[new], sizes[new].astype(np.int64), shingles[new]
-        first = np.flatnonzero(_changes(keys))
-        n, shared = sizes[first], np.diff(np.r_[first, len(keys)])
+        names, places = np.unique(table["slice"].to_numpy(), return_inverse=True)
+        tables = {k: (keys, sizes) for k, keys, sizes in zip(places.tolist(), table["keys"].to_pylist(), table["sizes"].to_pylist(), strict=True) if keys is not None}
+        ends = np.cumsum([0, *[len(tables[k][0]) // 8 for k in range(len(names))]])
+        keys = np.frombuffer(b"".join(tables[k][0] for k in range(len(names))), np.int64)
+        sizes = np.frombuffer(b"".join(tables[k][1] for k in range(len(names))), np.int32).astype(np.int64)
+        row = _joined(table, "rows", np.uint16) + np.repeat(ends[places], [len(x) // 2 for x in table["rows"].to_pylist()])
+        shingles = _joined(table, "shingles", np.uint64)
+        levels = np.frombuffer(b"".join(b"\xff" * (len(s) // 8) if x is None else x for x, s in zip(table["levels"].to_pylist(), table["shingles"].to_pylist(), strict=True)), np.uint8)
+        order = np.lexsort((shingles, levels, row))
+        row, shingles = row[order], shingles[order]
+        new = _changes(row, shingles)
+        row, shingles = row[new], shingles[new]
+        first = np.flatnonzero(_changes(row)) if len(row) else np.zeros(0, np.int64)
+        n, shared = sizes[row[first]], np.diff(np.r_[first, len(row)])
         needed = -(-percent * n // 100)
         head = n - needed + 1 - (n - shared)
         keep = np.flatnonzero((head > 0) & (shared >= needed))
         own = [shingles[first[k] : first[k] + shared[k]] for k in keep]
         heads = pa.array([s[:h].view(np.int64) for s, h in zip(own, head[keep], strict=True)], pa.list_(pa.int64()))
-        return pa.Table.from_arrays([pa.array(keys[first[keep]]), pa.array(n[keep]), pa.array([s.tobytes() for s in own], pa.binary()), heads], ["key", "size", "shingles", "head"])
+        return pa.Table.from_arrays([pa.array(keys[row[first[keep]]]), pa.array(n[keep]), pa.array([s.tobytes() for s in own], pa.binary()), heads], ["key", "size", "shingles", "head"])
 
-    shared = dealt.groupBy("block").applyInArrow(count, SHARED)
-    return shared.groupBy("part").applyInArrow(gather, "key long, size long, shingles binary, head array<long>")
+    shared = dealt.groupBy("block").applyInArrow(count, MESSAGE_SCHEMA)
+    found = shared.groupBy("block").applyInArrow(gather, "key long, size long, shingles binary, head array<long>")
+    return found.dropDuplicates(["key"])  # a set that several tasks have sent
 
 
 def linked(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
