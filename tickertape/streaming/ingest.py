@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.ingest import new_articles
+from ..operators.ingest import append_new_articles, new_articles
 from ..operators.prices import new_price_bars, scan_price_bars
 from ..operators.tagging import found_tickers, untagged
 from ..session import new_run_dir
 from ..sources.feeds import classify_payloads, feed_entries, set_aside
-from ..sources.store import AppendOnlyTable
+from ..sources.store import AppendOnlyTable, KeyIndex
 from ..sources.tables import save_dataset
 
 log = logging.getLogger(__name__)
@@ -58,14 +58,13 @@ def stream_news_entries(
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
     available_now: bool = True,
+    urls: KeyIndex | None = None,
 ):
-    """Append new articles from landed entry files as they arrive."""
+    """Append new articles from landed entry files as they arrive; `urls` is the index of the stored urls (kept beside the articles by default)."""
+    urls = urls or KeyIndex(spark, f"{articles.path}_urls", "url", articles)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stored = articles.read(before_batch=batch_id)
-        fresh = new_articles(batch, registry, stored)
-        articles.append(fresh, batch_id)
-        log.info("entries batch %s: articles appended", batch_id)
+        log.info("entries batch %s: %d articles appended", batch_id, append_new_articles(batch, registry, articles, urls, batch_id))
 
     stream = _file_stream(spark, entries_path, schemas.NEWS_ENTRIES, max_files_per_trigger, glob)
     return _run(stream, process, checkpoint, available_now)
