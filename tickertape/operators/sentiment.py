@@ -45,6 +45,12 @@ NORMALIZATION_ALPHA = 15.0
 _EDGE_NON_WORD = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
 
+def distinct_words(text: Column) -> Column:
+    """The distinct tokens of a text as the scorer looks them up: stripped and in lower case, none empty."""
+    stripped = F.transform(F.split(text, WHITESPACE_RUN), lambda w: F.lower(F.regexp_replace(w, _EDGE_NON_WORD, "")))
+    return F.array_distinct(F.array_remove(stripped, ""))
+
+
 def _compound(total, has_words, bangs):
     emphasis = bangs * EXCLAMATION_GAIN
     s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)

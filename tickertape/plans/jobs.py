@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import ingest, maintenance, model, panel, prices, returns, sentiment, stats, tagging
+from ..functions.text import scoring_text
+from ..operators import changes, ingest, maintenance, mentions, model, panel, prices, returns, sentiment, stats, tagging, walk_forward
 from ..session import new_run_dir
 from ..sources import dictionary as dictionary_source
 from ..sources import feeds
@@ -27,7 +28,6 @@ from ..sources.tables import (
     PRICE_INPUT_COLUMNS,
     landed_files,
     load_dataset,
-    path_exists,
     read_parquet,
     read_table,
     require_columns as check_columns,
@@ -35,6 +35,8 @@ from ..sources.tables import (
     table_path,
     write_counted,
 )
+from ..sources.versions import DatasetVersions
+from ..streaming import alerts as alert_stream
 from ..streaming import ingest as streams
 
 log = logging.getLogger(__name__)
@@ -245,6 +247,14 @@ def correct_timestamps(spark, tables_dir):
     return save_dataset(corrections, f"{run}/corrections")
 
 
+def stream_news_volume_alerts(spark, tables_dir):
+    """Read the articles as a stream and return the days on which a ticker was in the news far more than before."""
+    run = new_run_dir(spark, "alert-stream")
+    state = alert_stream.AlertState(spark, run)
+    alert_stream.stream_news_volume_alerts(spark, landed_files(tables_dir, "articles"), state, f"{run}/checkpoint")
+    return state.current()
+
+
 # -- feed entries ---------------------------------------------------------------
 
 def published_time(spark, tables_dir):
@@ -411,23 +421,65 @@ def save_and_load_datasets(spark, tables_dir):
     return load_dataset(spark, f"{run}/model_dataset", schemas.MODEL_DATASET)
 
 
+# The tables that the model dataset is built from.
+MODEL_TABLES = ("articles", "price_bars", "ticker_dictionary", "lexicon", "word_modifiers")
+
+
 def load_or_join_model_dataset(spark, tables_dir, refresh: bool = False, datasets_dir: str | None = None):
-    """The stored model dataset when present (and not refreshing); otherwise
-    built from the stored returns and sentiment datasets and stored.
+    """The stored model dataset of `datasets_dir`, however old, unless `refresh` asks for a new one.
+
+    A refresh, or a first run in a new folder (none given), builds returns and sentiment from the current tables.
+    A given folder that lacks the model dataset gets it from its stored returns and sentiment; FileNotFoundError names
+    one that is missing. New datasets replace the old ones together.
+    """
+    versions = DatasetVersions(spark, datasets_dir or new_run_dir(spark, "datasets"))
+    if not refresh and "model_dataset" in versions:
+        return versions.load("model_dataset", schemas.MODEL_DATASET)
+    inputs = [table_path(tables_dir, name) for name in MODEL_TABLES]
+    if refresh or datasets_dir is None:
+        return _publish_model(versions, _t(spark, tables_dir, "articles"), spark, tables_dir, inputs)["model_dataset"]
+    rets, scored = versions.load("returns", schemas.RETURNS), versions.load("sentiment", schemas.SENTIMENT)
+    return versions.publish({"model_dataset": sentiment.build_model_dataset(rets, scored)}, inputs)["model_dataset"]
+
+
+def _model_parts(articles, spark, tables_dir) -> dict[str, DataFrame]:
+    """Returns and sentiment of the given articles, written once each, and the model dataset joined from them."""
+    run = new_run_dir(spark, "parts")
+    rets = save_dataset(returns.build_forward_returns(articles, stored_prices(spark, tables_dir)), f"{run}/returns")
+    scored = save_dataset(sentiment.score_article_sentiment(articles, _t(spark, tables_dir, "lexicon"), _t(spark, tables_dir, "word_modifiers")), f"{run}/sentiment")
+    return {"returns": rets, "sentiment": scored, "model_dataset": sentiment.build_model_dataset(rets, scored)}
+
+
+def _publish_model(versions, articles, spark, tables_dir, inputs):
+    return versions.publish(_model_parts(articles, spark, tables_dir), inputs)
+
 
-    With no datasets folder given, a fresh one is used and the returns and
-    sentiment datasets are built into it first.
+def refresh_after_corrections(spark, tables_dir, datasets_dir: str | None = None):
+    """Apply the time corrections and the current dictionary to the stored articles, bring the datasets up to date, and
+    return each model row that this adds, removes or changes.
+
+    Only articles whose time or tickers change get new rows; all others keep theirs. The corrected articles
+    and the datasets are stored in `datasets_dir` (a new folder by default) and replaced together; the next run starts from them.
     """
-    if datasets_dir is None:
-        datasets_dir = new_run_dir(spark, "datasets")
-        save_dataset(_returns(spark, tables_dir), f"{datasets_dir}/returns")
-        save_dataset(_scored(spark, tables_dir), f"{datasets_dir}/sentiment")
-    model_path = f"{datasets_dir}/model_dataset"
-    if not refresh and path_exists(spark, model_path):
-        return load_dataset(spark, model_path, schemas.MODEL_DATASET)
-    rets = load_dataset(spark, f"{datasets_dir}/returns", schemas.RETURNS)
-    scored = load_dataset(spark, f"{datasets_dir}/sentiment", schemas.SENTIMENT)
-    return save_dataset(sentiment.build_model_dataset(rets, scored), model_path)
+    versions = DatasetVersions(spark, datasets_dir or new_run_dir(spark, "corrections"))
+    if "articles" not in versions:
+        given = _t(spark, tables_dir, "articles")
+        versions.publish({"articles": given, **_model_parts(given, spark, tables_dir)})
+    articles = versions.load("articles", schemas.ARTICLES)
+    _, timed = maintenance.correct_timestamps(articles, _t(spark, tables_dir, "timestamp_fixes"))
+    tags = tagging.retag_all_articles(articles, _t(spark, tables_dir, "ticker_dictionary")).where("changed").select("id", "tickers", F.lit(0).alias("batch_id"))
+    corrected = save_dataset(tagging.with_latest_tags(timed, tags), f"{new_run_dir(spark, 'corrected')}/articles")
+    changed = changes.differences(articles, corrected, ["id"], ["published_at", "tickers"]).select(F.col("id").alias("article_id"))
+    changed = save_dataset(changed, f"{new_run_dir(spark, 'corrected')}/changed")
+    old = {name: versions.load(name, schema) for name, schema in (("returns", schemas.RETURNS), ("sentiment", schemas.SENTIMENT), ("model_dataset", schemas.MODEL_DATASET))}
+    new = _model_parts(corrected.join(changed, F.col("id") == F.col("article_id"), "left_semi"), spark, tables_dir)
+    stored = versions.publish({"articles": corrected, **{name: df.join(changed, "article_id", "left_anti").unionByName(new[name]) for name, df in old.items()}})
+    compared = [c for c in stored["model_dataset"].columns if c not in ("article_id", "ticker", "title", "summary")]
+    found = changes.differences(old["model_dataset"], stored["model_dataset"], ["article_id", "ticker"], compared)
+    _report("refresh_after_corrections", articles_changed=changed.count())
+    return found.select(
+        "article_id", "ticker", "change", F.col("old.published_at").alias("old_published_at"), F.col("new.published_at").alias("new_published_at"),
+        F.col("old.ret_1d").alias("old_ret_1d"), F.col("new.ret_1d").alias("new_ret_1d"))
 
 
 def complete_cases_by_horizon(spark, tables_dir):
@@ -510,6 +562,36 @@ def sentiment_event_study(spark, tables_dir):
     return panel.sentiment_event_study(build_ticker_day_panel(spark, tables_dir))
 
 
+def sentiment_portfolio_returns(spark, tables_dir):
+    """Day by day, what buying tickers with good news and shorting those with bad news would have earned."""
+    return panel.portfolio_returns(build_ticker_day_panel(spark, tables_dir))
+
+
+def comentioned_tickers(spark, tables_dir):
+    """Tickers that the news names together, against chance, and whether their prices move together."""
+    # Returns over the market need no news, so none is scored.
+    bars, no_news = stored_prices(spark, tables_dir), spark.createDataFrame([], schemas.SENTIMENT)
+    returns_only = save_dataset(panel.ticker_day_panel(bars, no_news), f"{new_run_dir(spark, 'comentions')}/returns")
+    return mentions.comentioned_tickers(_t(spark, tables_dir, "articles"), returns_only)
+
+
+def word_return_effects(spark, tables_dir):
+    """Which words in the news precede unusual next-day returns, beside their value in the lexicon."""
+    rows = build_ticker_day_panel(spark, tables_dir)
+    articles = returns.tagged_articles(_t(spark, tables_dir, "articles")).select("tickers", "published_at", scoring_text(F.col("title"), F.col("summary")).alias("text"))
+    return mentions.word_return_effects(articles, rows, _t(spark, tables_dir, "lexicon"))
+
+
+def dictionary_match_audit(spark, tables_dir):
+    """How each ticker is found in the stored articles: by symbol, name or alias, or perhaps by an ordinary word."""
+    return tagging.dictionary_match_audit(_t(spark, tables_dir, "articles"), _t(spark, tables_dir, "ticker_dictionary"))
+
+
+def walk_forward_direction_model(spark, tables_dir):
+    """Train a next-day direction model on the past of each month and test it on the month."""
+    return walk_forward.walk_forward(build_ticker_day_panel(spark, tables_dir))
+
+
 # -- model -------------------------------------------------------------------
 
 def _targets(spark, tables_dir) -> DataFrame:

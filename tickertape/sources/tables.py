@@ -7,6 +7,7 @@ columns drift fails loudly instead of silently changing types.
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from .. import schemas
 
 log = logging.getLogger(__name__)
 
+PRICE_INPUT_COLUMNS = ("open", "high", "low", "close", "volume")
+ARTICLE_KEY_COLUMNS = ("article_id",)
+# Landed tables whose every file must have certain columns.
+REQUIRED_IN_FILES = {"price_bars": PRICE_INPUT_COLUMNS}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -28,10 +34,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     path = table_path(tables_dir, name)
     table = spark.read.schema(schemas.TABLES[name]).parquet(path)
-    require_columns(spark.read.parquet(path), table.columns, name)
+    stored = spark.read.parquet(path)
+    require_columns(stored, table.columns, name)
+    if name in REQUIRED_IN_FILES and len(stored.inputFiles()) > 1:
+        require_in_files(table.withColumn("_file", F.col("_metadata.file_path")), REQUIRED_IN_FILES[name], name)
     return table
 
 
+def require_in_files(rows: DataFrame, required, what: str) -> None:
+    """ValueError if one of the files that `rows` come from lacks a required column. `_file` holds each row's file.
+
+    The schema of a table of many files is that of one of them, and a column that another file lacks is
+    read as NULL. So the files in which a column is NULL throughout are looked up, and only theirs are read.
+    """
+    counts = rows.groupBy("_file").agg(*[F.count(c).alias(c) for c in required])
+    for row in counts.where(F.least(*[F.col(c) for c in required]) == 0).toLocalIterator():
+        require_columns(rows.sparkSession.read.parquet(unquote(row["_file"])), required, f"{what} ({row['_file']})")
+
+
 def landed_files(tables_dir: str, name: str) -> str:
     """A pattern for the files of one table, for streams: it fits a single file and a folder of part files."""
     return f"{table_path(tables_dir, name)}*"
@@ -86,6 +106,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
 
 
+def stored_state(spark: SparkSession, path: str) -> str:
+    """Bytes, number of files and time of the last change of what is stored at `path`."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    summary = files.getContentSummary(hadoop_path)
+    return f"{summary.getLength()} {summary.getFileCount()} {files.getFileStatus(hadoop_path).getModificationTime()}"
+
+
 def require_columns(df: DataFrame, required, what: str) -> DataFrame:
     """Fail before any work when `df` lacks a required column (case-insensitive)."""
     present = {c.lower() for c in df.columns}
@@ -93,7 +121,3 @@ def require_columns(df: DataFrame, required, what: str) -> DataFrame:
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
     return df
-
-
-PRICE_INPUT_COLUMNS = ("open", "high", "low", "close", "volume")
-ARTICLE_KEY_COLUMNS = ("article_id",)

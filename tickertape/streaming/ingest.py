@@ -26,7 +26,7 @@ from ..operators.tagging import found_tickers, untagged
 from ..session import new_run_dir
 from ..sources.feeds import classify_payloads, feed_entries, set_aside
 from ..sources.store import AppendOnlyTable, KeyIndex
-from ..sources.tables import save_dataset
+from ..sources.tables import PRICE_INPUT_COLUMNS, require_in_files, save_dataset
 
 log = logging.getLogger(__name__)
 
@@ -110,10 +110,11 @@ def stream_price_bars(
     arrive; stored bars are never revised."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        require_in_files(batch, PRICE_INPUT_COLUMNS, "price_bars")
         candidates = scan_price_bars(batch, dictionary, **window)
         prices.append(new_price_bars(candidates, prices.read(before_batch=batch_id)), batch_id)
 
-    stream = _file_stream(spark, bars_path, schemas.PRICE_BARS, max_files_per_trigger, glob)
+    stream = _file_stream(spark, bars_path, schemas.PRICE_BARS, max_files_per_trigger, glob).withColumn("_file", F.col("_metadata.file_path"))
     return _run(stream, process, checkpoint, available_now)
 
 
