@@ -6,8 +6,8 @@ twice. Two texts share a sketch with a probability that falls with their edits.
 Texts that share one are candidates; aligning them within a band decides.
 
 The method follows Marcais, DeBlasio, Pandey and Kingsford (2019). It finds most
-links at little cost. A prefix filter on the rarest shingles (Xiao et al., 2011) then
-finds every link that is left between two groups.
+links at little cost. The overlaps of whole shingle sets (see `shingle_join`) then
+show every link that is left between two groups.
 """
 
 from __future__ import annotations
@@ -20,16 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.hashing import in_parts, mixed, sequences, word_hashes
-from tickertape.llm.tables import packed, stored, unpacked
+from tickertape.llm.links import components
+from tickertape.llm.shingle_join import similar_sets
+from tickertape.llm.tables import packed, settled, stored, unpacked
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 KEPT = 3
 NEXT = 4
-# Share of the texts that tells which shingles are common, and the most shingles kept as such.
-COUNTED = 0.1
-COMMON = 100_000
 
 
 def shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,21 +58,6 @@ def occurrences(run: np.ndarray, of: np.ndarray) -> np.ndarray:
     return out
 
 
-def rarest(run: np.ndarray, of: np.ndarray, common: tuple[np.ndarray, np.ndarray], threshold: float) -> list[np.ndarray]:
-    """Per text with shingles its first ones in an order that all texts share, rare ones before `common` ones.
-
-    Two texts that match `threshold` of their shingles have one of these in
-    common, whatever the order. That common ones come late only saves comparisons.
-    """
-    known, levels = common
-    keys = mixed(run + mixed(occurrences(run, of))) >> np.uint64(6)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, run), len(known) - 1)
-        keys |= np.where(known[at] == run, levels[at], np.uint64(0)) << np.uint64(58)
-    ends = np.r_[np.flatnonzero(np.r_[True, np.diff(of) != 0]), len(of)] if len(of) else np.zeros(1, np.int64)
-    return [np.sort(keys[a:b])[: int((1 - threshold) * (b - a) + 1e-6) + 1].view(np.int64) for a, b in zip(ends, ends[1:], strict=False)]
-
-
 def sketches(run: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order MinHash sketches (one row per text with shingles) and the texts' indexes."""
     if not len(run):
@@ -134,46 +118,42 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool
     return aligned(a, b, int((total - 2 * needed) + 1)) >= needed
 
 
-def _common(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that occur in many texts, sorted, and the logarithm of how often each was seen in a part of the texts."""
+def labelled(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For the shingle matrix: the shingles of every text with their occurrence numbers, and the texts' contents as keys."""
+    run, of = shingled(texts)
+    first = np.flatnonzero(np.r_[True, np.diff(of) != 0]) if len(of) else np.zeros(0, np.int64)
+    keys, sizes = contents(run, of)[:, 0].view(np.int64), np.diff(np.r_[first, len(of)])
+    which, run = of[first], mixed(run + mixed(occurrences(run, of)))
+    order = np.lexsort((run, of))
+    return run[order], of[order], keys, sizes, which
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in in_parts(whole)):
-            values, n = np.unique(shingled(batch["text"])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
-    counts = docs.select(F.col(f"`{text}`").alias("text")).sample(COUNTED, seed=1).mapInArrow(count, "shingle long, n long")
-    most = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
-    shingles, n = most["shingle"].to_numpy().view(np.uint64), most["n"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], np.log2(n[order]).astype(np.uint64)
+def contents(run: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Per text with shingles two hashes of them in their order."""
+    first = np.flatnonzero(np.r_[True, np.diff(of) != 0]) if len(of) else np.zeros(0, np.int64)
+    place = np.arange(len(of)) - np.repeat(first, np.diff(np.r_[first, len(of)]))
+    sides = [np.add.reduceat(mixed(run ^ mixed((2 * place + side).astype(np.uint64))), first) if len(first) else np.zeros(0, np.uint64) for side in (0, 1)]
+    return np.stack(sides, axis=1)
 
 
-def _sketched(docs: DataFrame, text: str, doc_id: str, threshold: float) -> DataFrame:
-    """Per document its id, a hash of the raw text, its content (null without words), its sketches, size and rarest shingles."""
-    common = _common(docs, text)
+def _sketched(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """Per document its id, a hash of the raw text, its content (null without words), the first half of that as `key`, and its sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole)):
             run, of = shingled(batch["text"])
             values, which = sketches(run, of)
             content, found = np.zeros((batch.num_rows, 2), np.uint64), np.full((batch.num_rows, SKETCHES), 0, np.uint64)
-            if len(which):
-                first = np.flatnonzero(np.r_[True, np.diff(of) != 0])
-                place = np.arange(len(of)) - np.repeat(first, np.diff(np.r_[first, len(of)]))
-                for side in (0, 1):
-                    content[which, side] = np.add.reduceat(mixed(run ^ mixed((2 * place + side).astype(np.uint64))), first)
+            content[which] = contents(run, of)
             found[which] = values
             has = np.isin(np.arange(batch.num_rows), which)
             key = pa.array([c.tobytes() if h else None for c, h in zip(content, has, strict=True)], pa.binary())
             lists = pa.array([v if h else None for v, h in zip(list(found.view(np.int64)), has, strict=True)], pa.list_(pa.int64()))
-            size, rare = np.bincount(of, minlength=batch.num_rows), iter(rarest(run, of, common, threshold))
-            rare = pa.array([next(rare) if h else None for h in has], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["raw"], key, lists, pa.array(size), rare], ["doc_id", "raw", "content", "sketches", "size", "rare"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["raw"], key, pa.array(content[:, 0].view(np.int64)), lists], ["doc_id", "raw", "content", "key", "sketches"])
 
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     df = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(t).alias("raw"), t.alias("text"))
-    return df.mapInArrow(sketch, "doc_id long, raw long, content binary, sketches array<long>, size long, rare array<long>")
+    return df.mapInArrow(sketch, "doc_id long, raw long, content binary, key long, sketches array<long>")
 
 
 def _candidates(waiting: DataFrame) -> DataFrame:
@@ -190,24 +170,14 @@ def _candidates(waiting: DataFrame) -> DataFrame:
     return both.where(F.col("content") != F.col("other")).select(F.least("content", "other").alias("leader"), F.greatest("content", "other").alias("member")).distinct()
 
 
-def _left_over(contents: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (leader, member) of texts in different groups that can still be similar.
-
-    Similar texts share some of their rarest shingles. Those shared, and all that
-    follow the rarest ones in one of the texts, are the most that the two can match.
-    From the first shared one on, both must have enough shingles left as well.
-    """
-    grouped = contents.join(roots, F.col("content") == F.col("node"), "left")
-    rare = grouped.select("content", F.xxhash64(F.coalesce("root", "content")).alias("root"), "size", (F.col("size") - F.size("rare")).alias("later"), F.posexplode("rare").alias("place", "shingle"))
-    between = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("shingle")
-    rare = stored(rare.join(stored(between, "near-between"), "shingle").withColumn("rest", F.col("size") - F.col("place")), "near-rare")
-    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("content", "root", "size", "later", "rest")]) for side in "ab")
-    needed = threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("root_a") < F.col("root_b")) & (F.least("size_a", "size_b") >= needed))
-    met = met.groupBy("content_a", "content_b").agg(
-        F.count("*").alias("n"), F.max(F.least("rest_a", "rest_b")).alias("rest"), F.first(F.greatest("later_a", "later_b")).alias("later"), F.first(needed).alias("needed"))
-    met = met.where("rest >= needed and n + later >= needed")
-    return met.select(F.least("content_a", "content_b").alias("leader"), F.greatest("content_a", "content_b").alias("member"))
+def _left_over(docs: DataFrame, text: str, contents: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (leader, member) of texts in different groups that share enough shingles to be similar."""
+    grouped = contents.join(roots, F.col("content") == F.col("node"), "left").select("content", "key", F.xxhash64(F.coalesce("root", "content")).alias("group"))
+    keyed = stored(grouped, "near-keys")
+    pairs = similar_sets(docs, text, labelled, int(100 * threshold), keyed.select("key", "group"))
+    for side, name in (("a", "leader"), ("b", "member")):
+        pairs = pairs.join(keyed.select(F.col("key").alias(side), F.col("content").alias(name)), side)
+    return pairs.select(F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member"))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -228,31 +198,6 @@ def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return both.select("leader", "member", "a", "b").mapInArrow(compare, "leader binary, member binary, same boolean")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Per linked node the least node that it is connected to (node, root).
-
-    Large-star and small-star steps alternate until nothing changes (Kiveris et
-    al., 2014); the number of steps grows with the logarithm of the longest chain.
-    """
-    edges, before = stored(links.select("a", "b").distinct(), "links"), None
-    while True:
-        for large in (True, False):
-            high, low = F.greatest("a", "b"), F.least("a", "b")
-            one = edges.select(high.alias("u"), low.alias("v"))
-            near = one.unionByName(edges.select(low.alias("u"), high.alias("v"))) if large else one
-            least = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-            met = near.join(least, "u")
-            met = met.where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")) if large else met.select(
-                F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
-            edges = met.where(F.col("a") != F.col("b")).distinct()
-        edges = stored(edges, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
-
-
 def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: `doc_id`, `raw` (hash of its text), `group_id` and `is_first`.
 
@@ -268,9 +213,13 @@ def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", do
     (see `_left_over`), so no link between two groups is missed. That work grows
     with the number of such pairs.
     """
-    marked = stored(_sketched(docs, text, doc_id, threshold), "near-sketches")
+    return settled(lambda: _grouped(docs, threshold, text, doc_id), "near-duplicates")
+
+
+def _grouped(docs: DataFrame, threshold: float, text: str, doc_id: str) -> DataFrame:
+    marked = stored(_sketched(docs, text, doc_id), "near-sketches")
     contents = stored(marked.where(F.col("content").isNotNull()).groupBy("content").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "raw")).alias("first"), *[F.min(c).alias(c) for c in ("sketches", "size", "rare")]), "near-contents")
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "raw")).alias("first"), *[F.min(c).alias(c) for c in ("sketches", "key")]), "near-contents")
     after = F.slice(F.concat("sketches", "sketches"), F.col("sketch") + 2, NEXT)
     buckets = contents.select("content", "sketches", F.posexplode("sketches").alias("sketch", "value")).select(
         "content", F.xxhash64("sketch", "value").alias("bucket"), after.alias("after"))
@@ -287,7 +236,7 @@ def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", do
         return _compared(pairs, stored(texts, "near-texts"), threshold).where("same").select(F.col("leader").alias("a"), F.col("member").alias("b"))
 
     roots = components(links(stored(_candidates(waiting), "near-pairs")))
-    missing = links(stored(_left_over(contents, roots, threshold), "near-pairs"))
+    missing = links(stored(_left_over(docs, text, contents, roots, threshold), "near-pairs"))
     roots = components(missing.unionByName(roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
     firsts = contents.select("content", "first")
     joined = firsts.join(roots, F.col("content") == F.col("node"), "left").select("content", "first", F.coalesce("root", "content").alias("root"))

@@ -18,17 +18,18 @@ Only links leave a block, and of those no more than connect its rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.llm.hashing import in_parts, mixed, sequences, word_hashes
-from tickertape.llm.near_duplicates import components
-from tickertape.llm.tables import stored
+from tickertape.llm.links import components
+from tickertape.llm.tables import settled, stored
 
 SHINGLE = 4
 PERCENT = 85
@@ -42,6 +43,10 @@ FREQUENT = 0.001
 STRIP, COLUMNS = 256, 2048
 
 SLICE_ROWS = 60_000  # so that two bytes name a row
+# Of a column of texts: the distinct shingles of each, in order, and each one's text; and per text with
+# shingles a key that equal sets share, the set's size and the text's index.
+Matrix = Callable[[pa.Array], tuple[np.ndarray, ...]]
+
 MESSAGE = ("block", "slice", "rows", "shingles", "levels", "keys", "sizes")
 MESSAGE_SCHEMA = "block long, slice long, rows binary, shingles binary, levels binary, keys binary, sizes binary"
 
@@ -72,21 +77,20 @@ def _changes(*sorted_by: np.ndarray) -> np.ndarray:
     return new
 
 
-def _keys(run: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text with shingles a hash of its set, the set's size and the text's index."""
+def matrix_of(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, ...]:
+    """The matrix of `shingle_sets`, with a hash of each set as its key."""
+    run, of = shingle_sets(texts, size)
     first = np.flatnonzero(_changes(of))
-    if not len(first):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), first
-    return np.add.reduceat(mixed(run), first).view(np.int64), np.diff(np.r_[first, len(of)]), of[first]
+    keys = np.add.reduceat(mixed(run), first).view(np.int64) if len(first) else np.zeros(0, np.int64)
+    return run, of, keys, np.diff(np.r_[first, len(of)]), of[first]
 
 
-def _marked(docs: DataFrame, text: str, doc_id: str, size: int) -> DataFrame:
+def _marked(docs: DataFrame, text: str, doc_id: Column, matrix: Matrix) -> DataFrame:
     """A row per document (doc_id, key of its set, size), and rows (shingle, seen) for shingles that occur often in a slice of the documents."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole)):
-            run, of = shingle_sets(batch["text"], size)
-            keys, sizes, which = _keys(run, of)
+            run, of, keys, sizes, which = matrix(batch["text"])
             key, n = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             key[which], n[which] = keys, sizes
             _, once = np.unique(keys, return_index=True)
@@ -98,7 +102,7 @@ def _marked(docs: DataFrame, text: str, doc_id: str, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([none, none, none, pa.array(values), pa.array(seen)], names)
 
     names = ["doc_id", "key", "size", "shingle", "seen"]
-    df = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    df = docs.select(doc_id.cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     return df.mapInArrow(mark, ", ".join(f"{n} long" for n in names))
 
 
@@ -113,7 +117,7 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _dealt(docs: DataFrame, text: str, size: int, bits: int, frequent: np.ndarray, parts: int) -> DataFrame:
+def _dealt(docs: DataFrame, text: str, matrix: Matrix, bits: int, frequent: np.ndarray, parts: int) -> DataFrame:
     """The matrix in 2^bits blocks of columns, a row per block and slice of documents.
 
     A block is named by the first bits of its shingles, of which the next 48 are kept; the rows of a slice are
@@ -127,8 +131,7 @@ def _dealt(docs: DataFrame, text: str, size: int, bits: int, frequent: np.ndarra
         sent: set[int] = set()
         slices = (part for whole in batches for start in range(0, whole.num_rows, SLICE_ROWS) for part in in_parts(whole.slice(start, SLICE_ROWS)))
         for batch in slices:
-            run, of = shingle_sets(batch["text"], size)
-            keys, sizes, which = _keys(run, of)
+            run, of, keys, sizes, which = matrix(batch["text"])
             _, once = np.unique(keys, return_index=True)
             once = np.array([i for i in once if keys[i] not in sent], np.int64)
             sent.update(keys[once].tolist())
@@ -262,28 +265,33 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of `rows`."""
-    heads = rows.select("key", F.explode("head").alias("shingle"))
-    least = heads.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("most")).where("a < most").select("shingle", "a")
-    families = stored(components(heads.join(least, "shingle").where("a != key").select("a", F.col("key").alias("b"))), "join-families")
-    placed = rows.select("key", "size", "shingles").join(families, F.col("key") == F.col("node"))
+def _links(rows: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Links (a, b) between similar sets of different `group`: every one, or enough to connect them all."""
+    heads = rows.select("key", "group", F.explode("head").alias("shingle"))
+    least = heads.groupBy("shingle").agg(F.min("key").alias("a"), F.min("group").alias("first"), F.max("group").alias("last")).where("first < last").select("shingle", "a")
+    families = components(heads.join(least, "shingle").where("a != key").select("a", F.col("key").alias("b")))
+    placed = rows.select("key", "group", "size", "shingles").join(families, F.col("key") == F.col("node"))
     sizes = rows.select("key", "size").join(families, F.col("key") == F.col("node")).groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / ROW_BLOCK), F.ceil(F.sum("size") / ENTRY_BLOCK)).alias("blocks"), F.count("*").alias("n"))
     sizes = stored(sizes, "join-sizes")
     works = max(1, math.ceil((sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) / ROW_BLOCK))
     side = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    placed = placed.join(sizes, "root").select("root", "key", "size", "shingles", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    placed = placed.join(sizes, "root").select("root", "key", "group", "size", "shingles", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     piece = F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other"))
-    placed = placed.select(piece.alias("piece"), F.pmod(piece, F.lit(works)).alias("work"), "key", "size", "shingles")
+    placed = placed.select(piece.alias("piece"), F.pmod(piece, F.lit(works)).alias("work"), "key", "group", "size", "shingles")
 
     def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by("piece")
-        piece, key, size = (table[c].to_numpy() for c in ("piece", "key", "size"))
+        piece, key, group, size = (table[c].to_numpy() for c in ("piece", "key", "group", "size"))
         ends, sides = np.flatnonzero(_changes(piece)), []
         for start, end in zip(ends, np.r_[ends[1:], len(piece)], strict=True):
             sets = [np.frombuffer(x, np.uint64) for x in table["shingles"][start:end].to_pylist()]
-            root = forest(*linked(sets, size[start:end], percent), end - start)
+            a, b = linked(sets, size[start:end], percent)
+            if every:
+                apart = group[start + a] != group[start + b]
+                sides.append((key[start + a[apart]], key[start + b[apart]]))
+                continue
+            root = forest(a, b, end - start)
             other = np.flatnonzero(root != np.arange(end - start))
             sides.append((key[start + root[other]], key[start + other]))
         return pa.Table.from_arrays([pa.array(np.concatenate(x)) for x in zip(*sides, strict=True)], ["a", "b"])
@@ -291,6 +299,28 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     return placed.groupBy("work").applyInArrow(multiply, "a long, b long")
 
 
+def _prepared(docs: DataFrame, text: str, doc_id: Column, matrix: Matrix, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents as marked (doc_id, key, size), and the rows of their matrix that can have a partner."""
+    found = stored(_marked(docs, text, doc_id, matrix), "join-marks")
+    marked = found.where("size is not null")
+    total = marked.agg(F.sum("size").alias("entries"), F.count_if(F.col("size") > 0).alias("n")).first()
+    bits = min(32, max(0, math.ceil(math.log2(max(1, total["entries"] or 0) / COLUMN_BLOCK))))
+    parts = max(1, 2**bits // 4)
+    frequent = found.where("size is null").groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") > FREQUENT * total["n"])
+    # Each is in a thousandth of the sets, so there are at most a thousand times as many as an average set has.
+    frequent = frequent.orderBy("seen", "shingle").select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
+    return marked, stored(_rows(_dealt(docs, text, matrix, bits, frequent, parts), bits, parts, percent), "join-rows")
+
+
+def similar_sets(docs: DataFrame, text: str, matrix: Matrix, percent: int, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of keys that share `percent` of their union and lie in different groups.
+
+    `groups` has the `group` (long) of each `key` of the matrix.
+    """
+    _, rows = _prepared(docs, text, F.lit(None), matrix, percent)
+    return _links(rows.join(groups, "key"), percent, every=True).distinct()
+
+
 def group(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`.
 
@@ -303,16 +333,12 @@ def group(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, text: st
     family of F sets that share almost all they have, the work grows with the square of F; of it, F * F / 1000 rows are sent.
     Sets and shingles are told apart by 64-bit hashes.
     """
-    found = stored(_marked(docs, text, doc_id, size), "join-marks")
-    marked = found.where("size is not null")
-    total = marked.agg(F.sum("size").alias("entries"), F.count_if(F.col("size") > 0).alias("n")).first()
-    bits = min(32, max(0, math.ceil(math.log2(max(1, total["entries"] or 0) / COLUMN_BLOCK))))
-    parts = max(1, 2**bits // 4)
-    frequent = found.where("size is null").groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") > FREQUENT * total["n"])
-    # Each is in a thousandth of the sets, so there are at most a thousand times as many as an average set has.
-    frequent = frequent.orderBy("seen", "shingle").select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
-    rows = stored(_rows(_dealt(docs, text, size, bits, frequent, parts), bits, parts, percent), "join-rows")
-    roots = components(_links(rows, percent))
+    return settled(lambda: _grouped(docs, percent, partial(matrix_of, size=size), text, doc_id), "similar-documents")
+
+
+def _grouped(docs: DataFrame, percent: int, matrix: Matrix, text: str, doc_id: str) -> DataFrame:
+    marked, rows = _prepared(docs, text, F.col(f"`{doc_id}`"), matrix, percent)
+    roots = components(_links(rows.withColumn("group", F.col("key")), percent, every=False))
     firsts = marked.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
     firsts = firsts.join(roots, F.col("key") == F.col("node"), "left").select("key", "least", F.coalesce("root", "key").alias("root"))
     firsts = firsts.join(firsts.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("key", "component_id")

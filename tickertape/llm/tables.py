@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,25 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
+# The working tables written so far, for each `settled` call under way.
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What `build` returns, written by `stored`; the working tables that were written on the way are then removed."""
+    spark, made = SparkSession.active(), []
+    token = _written.set((*_written.get(), made))
+    try:
+        df = build()
+    finally:
+        _written.reset(token)
+    result = stored(df, name)
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    return result
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared working folder and read back.
 
@@ -50,5 +70,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the loss of any executor.
     """
     path = new_run_dir(df.sparkSession, name)
+    for made in _written.get()[-1:]:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
