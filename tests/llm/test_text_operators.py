@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -329,3 +330,53 @@ def test_empty_tables(spark):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert decontaminate.overlaps(spark.createDataFrame([(1, "some text", "s")], SCHEMA), items).first()["items"] == []
+
+
+def test_very_long_texts_take_seconds(spark):
+    """Made-up texts: 100,000 lines, 100,000 addresses and keys, and a million spaces."""
+    texts = ["a b\n" * 100_000, "x.y@example.com " * 100_000, "a" + " " * 1_000_000 + "b", "token=abcdefgh1 " * 20_000]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
+    began = time.time()
+    counts = {r["doc_id"]: (len(r["section_tokens"]), sum(r["section_tokens"]), r["n_tokens"]) for r in tokens.attribute(docs).collect()}
+    assert counts[0][0] == 100_001 and all(a == b for _, a, b in counts.values()) and counts[2][2] == 1_000_001
+    found = {r["doc_id"]: r["n"] for r in pii.find(docs, model={}).select("doc_id", F.size("base").alias("n")).collect()}
+    assert found == {0: 0, 1: 100_000, 2: 0, 3: 0}
+    assert secret_scan.find(docs, ratios=[0.0] * secret_scan.STATES**2, threshold=1.0).agg(F.max(F.size("base"))).first()[0] == 20_000
+    short = pii.find(docs.withColumn("text", F.substring("text", 1, 160_000)), model={})
+    assert short.where("doc_id = 1").select(pii.redacted(F.col("text"), F.col("pii"))).first()[0] == "<EMAIL> " * 10_000
+    assert time.time() - began < 120
+
+
+@pytest.mark.parametrize("rule", tokens.RULES)
+def test_tokens_of_each_line(spark, rule):
+    """Against a count character by character: each token goes to the line that the rule names."""
+    texts = ["a b\n\n  c\nüß 12\n", "\n\n\n x", "one", "", "tab\t\n\t\tend of it\r\n" * 5, "x" + " " * 6000 + "\n y"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
+    encoding, lengths = tokens._encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    for r in tokens.attribute(docs, rule=rule).collect():
+        text = texts[r["doc_id"]]
+        line_of = [k for k, line in enumerate(text.split("\n")) for _ in (line + "\n").encode()]
+        expected, at = [0] * len(text.split("\n")), 0
+        for token in encoding.encode_ordinary(text):
+            mine = line_of[at : at + lengths[token]]
+            expected[{"start": mine[0], "end": mine[-1], "most": max(sorted(set(mine)), key=mine.count)}[rule]] += 1
+            at += lengths[token]
+        assert r["section_tokens"] == expected
+
+
+def test_numbers_are_no_secrets(spark):
+    """Numbers, identifiers and keys are made up here."""
+    rng = random.Random(8)
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    rows = [(i, f"password={''.join(rng.choices(chars, k=24))} call {number(12)} or order_{number(6)} getAccountName and {number(16)} invoice-{number(12)}", "s") for i in range(400)]
+    rows += [(1000 + i, "".join(rng.choices(chars, k=24)), "s") for i in range(40)]
+    found = {r["doc_id"]: r["n"] for r in secret_scan.find(spark.createDataFrame(rows, SCHEMA)).select("doc_id", (F.size("secrets") - F.size("base")).alias("n")).collect()}
+    assert sum(found[i] for i in range(400)) <= 4 and sum(found[1000 + i] for i in range(40)) >= 38
+
+
+def test_no_rules_allow_every_page(spark):
+    pages = spark.createDataFrame([("http://a.example/x",), (None,)], "url string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    assert [(r.rule, r.verdict) for r in urls.judge(pages, rules).collect()] == [(None, "allow")] * 2
+    assert not urls.cascade(rules.select(F.col("host").alias("key")), rules.select(F.col("host").alias("key"))).holds(np.ones(3), np.ones(3)).any()

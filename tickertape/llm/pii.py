@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.llm.spans import NO_SPANS, apart, digits, matches, of_kind, passes_luhn, spans
+from tickertape.llm.spans import NO_SPANS, apart, digits, let, matches, of_kind, passes_luhn, spans
 from tickertape.llm.tables import computed, packed, unpacked
 
 KINDS = ("email", "ip", "card", "phone")
@@ -44,6 +44,8 @@ CUES = r"(?i)\b(?:e-?mail|mail|contact|write|phone|tel|telephone|call|mobile|cel
 COUNTER_CUES = r"(?i)\b(?:isbn|issn|version|invoice|order|total|page|pages|section|chapter|no|number|id|ref)\b[^0-9A-Za-z]*$"
 
 ROUNDS = 50
+# Characters of a text that are looked through for one place.
+PAGE = 1000
 THRESHOLD = 0.9
 
 
@@ -176,10 +178,17 @@ def redacted(text: Column, found: Column) -> Column:
     order = F.array_sort(found, lambda a, b: F.when(a["start"] == b["start"], b["end"] - a["end"]).otherwise(a["start"] - b["start"]))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(acc: Column, s: Column) -> Column:
-        free = s["start"] >= acc["at"]
-        parts = F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
-        return F.struct(F.when(free, s["end"]).otherwise(acc["at"]).alias("at"), F.when(free, parts).otherwise(acc["parts"]).alias("parts"))
+    def cut(pages: Column) -> Column:
+        # Looking for a place in a long string starts at its beginning; so pieces are taken from the pages they lie on.
+        def piece(start: Column, end: Column) -> Column:
+            first, last = (F.floor(x / PAGE).cast("int") for x in (start, end))
+            return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start - first * PAGE + 1, end - start)
 
-    cut = F.aggregate(order, nothing, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, cut).otherwise(text)
+        def step(acc: Column, s: Column) -> Column:
+            parts = F.concat(acc["parts"], F.array(piece(acc["at"], s["start"]), F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
+            free = s["start"] >= acc["at"]
+            return F.struct(F.when(free, s["end"]).otherwise(acc["at"]).alias("at"), F.when(free, parts).otherwise(acc["parts"]).alias("parts"))
+
+        return F.aggregate(order, nothing, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+
+    return F.when(F.size(found) > 0, let(matches(text, f"(?s).{{1,{PAGE}}}"), cut)).otherwise(text)

@@ -156,8 +156,8 @@ def remove(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataF
     thirteen consecutive words that also start in a document with a smaller id;
     this is judged on the input, so the first document keeps its copy. Rows with
     equal ids do not count as earlier than each other, so repeated rows keep
-    theirs; a null id counts as the greatest. Passages are compared by 96-bit
-    hashes. Null and empty texts become empty. Rows stay one for one, in any order;
+    theirs; a null id counts as the greatest. Passages are compared by
+    hashes of at least 72 bits. Null and empty texts become empty. Rows stay one for one, in any order;
     input columns named like a result are replaced.
     """
     produced = ("n_words", "n_removed")

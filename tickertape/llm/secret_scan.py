@@ -19,7 +19,9 @@ PATTERNS = {
     "random": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
 }
 LEAST_ASSIGNED = 6
-IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{9,14}+(?![A-Za-z0-9+/_=-])"
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])(?:[0-9]{10,}+|[A-Za-z0-9][A-Za-z0-9_-]{9,14}+)(?![A-Za-z0-9+/_=-])"
+# Words with up to two digits, numbers, and words that end in a number.
+ORDINARY = r"^[^0-9]*+(?:[0-9][^0-9]*+){0,2}$|^[A-Za-z_-]*+[0-9_-]++$"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Place 0 stands for every other character.
@@ -51,14 +53,14 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled strings (value, random) out of the documents themselves.
 
     Random strings are the values that the fixed patterns find; ordinary ones
-    are words and identifiers of 10 to 15 characters. Longer ones are what the models
+    are words and identifiers of 10 to 15 characters, and numbers of 10 digits or more. Longer ones are what the models
     judge, and a random key among them would teach its own pairs as ordinary.
     """
     df = _patterns(docs, text)
     values = F.concat(F.transform("assign", lambda s: _assigned(s["value"])), F.transform("access", lambda s: s["value"]), F.transform("hex", lambda s: s["value"]))
     secret = df.select(F.explode(F.filter(values, lambda v: F.length(v) >= 16)).alias("value"), F.lit(True).alias("random"))
     plain = docs.select(F.explode(F.regexp_extract_all(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(IDENTIFIER), F.lit(0))).alias("value"))
-    plain = plain.where(~F.col("value").rlike("[0-9].*[0-9].*[0-9]")).select("value", F.lit(False).alias("random"))
+    plain = plain.where(F.col("value").rlike(ORDINARY)).select("value", F.lit(False).alias("random"))
     return secret.unionByName(plain)
 
 
@@ -93,7 +95,7 @@ def fit(samples: DataFrame) -> tuple[list[float], float]:
     """The ratios of `train` on four fifths of the values, and the threshold that tells the others apart best.
 
     The threshold has the least sum of two shares: random values below it and
-    ordinary ones that reach it; of equal ones it is the lowest, just above the ordinary values. It is 0 if either kind is missing among the held-out values.
+    ordinary ones that reach it; of equal ones it is the lowest, but at least 0, where a string is as likely ordinary as random. It is 0 if either kind is missing among the held-out values.
     """
     part = F.pmod(F.xxhash64("value"), F.lit(5))
     ratios = train(samples.where(part > 0))
@@ -103,7 +105,7 @@ def fit(samples: DataFrame) -> tuple[list[float], float]:
     if len(set(random.tolist())) < 2:
         return ratios, 0.0
     wrong = lambda t: n[random & (ratio < t)].sum() / n[random].sum() + n[~random & (ratio >= t)].sum() / n[~random].sum()
-    return ratios, float(min(sorted({*ratio.tolist(), *(ratio + 0.01).tolist()}), key=wrong))
+    return ratios, max(0.0, float(min(sorted({*ratio.tolist(), *(ratio + 0.01).tolist()}), key=wrong)))
 
 
 def find(docs: DataFrame, ratios: list[float] | None = None, text: str = "text", threshold: float | None = None) -> DataFrame:

@@ -115,13 +115,15 @@ def _passing(hashes: DataFrame, bloom: Bloom) -> DataFrame:
 
 
 def cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
-    """The cascade for the listed keys (key string) that is exact for every key of `universe` (key string).
+    """The cascade for the listed keys (key string) that is exact for every key of `universe` (key string). An empty list has no level and holds nothing.
 
     The first filter's rate is set so that about as many corpus keys pass by
     mistake as there are listed ones. So what is held in memory, two 64-bit hashes
     per key, follows the size of the list and not that of the corpus.
     """
     inside = _collected(_hashed(listed))
+    if not len(inside):
+        return Cascade(())
     level = Bloom.of(inside, min(0.5, len(inside) / (math.sqrt(2) * max(1, universe.count()))))
     passed = _collected(_passing(_hashed(universe), level))
     own = set(map(tuple, inside.tolist()))
