@@ -12,11 +12,11 @@ show every link that is left between two groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.hashing import in_parts, mixed, sequences, word_hashes
@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 SKETCHES = 12
 KEPT = 3
 NEXT = 4
+# Bits of the table that keeps texts which no pair needs from being sent.
+PLACES = 2**24
 
 
 def shingled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -216,6 +218,26 @@ def group(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", do
     return settled(lambda: _grouped(docs, threshold, text, doc_id), "near-duplicates")
 
 
+def _may_be_in(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes that all of `hashes` (column `raw`) pass, and few others while there are under a million.
+
+    It holds one bit per hash place, two megabytes in all, whatever the size of the data.
+    """
+    place = F.pmod("raw", F.lit(PLACES))
+    words = hashes.select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(PLACES // 64, np.uint64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    known = hashes.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def passes(raw):
+        at = raw.to_numpy() % PLACES
+        return type(raw)((known.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1)
+
+    return passes
+
+
 def _grouped(docs: DataFrame, threshold: float, text: str, doc_id: str) -> DataFrame:
     marked = stored(_sketched(docs, text, doc_id), "near-sketches")
     contents = stored(marked.where(F.col("content").isNotNull()).groupBy("content").agg(
@@ -232,7 +254,7 @@ def _grouped(docs: DataFrame, threshold: float, text: str, doc_id: str) -> DataF
         used = pairs.select(F.explode(F.array("leader", "member")).alias("content")).distinct()
         needed = contents.join(used, "content", "left_semi").select("content", F.col("first.doc_id").alias("doc_id"), F.col("first.raw").alias("raw"))
         needed = stored(needed, "near-needed")  # its size is known then: a small one is sent to the texts
-        texts = source.join(needed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("raw"))).select("content", "text").dropDuplicates(["content"])
+        texts = source.where(_may_be_in(needed)("hash")).join(needed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("raw"))).select("content", "text").dropDuplicates(["content"])
         return _compared(pairs, stored(texts, "near-texts"), threshold).where("same").select(F.col("leader").alias("a"), F.col("member").alias("b"))
 
     roots = components(links(stored(_candidates(waiting), "near-pairs")))
