@@ -79,7 +79,7 @@ class Lexicon:
 
     The lexicon stays a table of any size: the tokens of each text are joined
     to it by equality, and only lexicon and modifier words are regrouped per text.
-    Texts are told apart by their hash, so equal texts are scored once.
+    Without a key texts are told apart by their hash, so equal texts are scored once.
     """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
@@ -96,10 +96,13 @@ class Lexicon:
             ]
         )
 
-    def score(self, df: DataFrame, text_col: str = "text", out_col: str = "sentiment") -> DataFrame:
-        """`df` with `out_col`: the sentiment in [-1, 1] of `text_col`."""
+    def score(self, df: DataFrame, text_col: str = "text", out_col: str = "sentiment", key_col: str | None = None) -> DataFrame:
+        """`df` with `out_col`: the sentiment in [-1, 1] of `text_col`.
+
+        A unique `key_col` spreads the rows evenly, also those of a text that very many share.
+        """
         text = F.col(text_col)
-        keyed = df.withColumn("_row", F.md5(text)).withColumn(
+        keyed = df.withColumn("_row", F.col(key_col) if key_col else F.md5(text)).withColumn(
             "_mixed", text.rlike(r"\p{Lu}") & text.rlike(r"\p{Ll}")
         ).withColumn(
             "_bangs", F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
@@ -142,7 +145,7 @@ def score_article_sentiment(articles: DataFrame, lexicon: DataFrame, modifiers:
         F.col("id").alias("article_id"), "title", "summary", "tickers", "published_at",
         scoring_text(F.col("title"), F.col("summary")).alias("text"),
     )
-    return scorer.score(rows, "text", "sentiment")
+    return scorer.score(rows, "text", "sentiment", key_col="article_id")
 
 
 def label_of(sentiment: Column) -> Column:
