@@ -106,15 +106,18 @@ def _marked(docs: DataFrame, text: str, doc_id: Column, matrix: Matrix) -> DataF
     return df.mapInArrow(mark, ", ".join(f"{n} long" for n in names))
 
 
-def _packed(shingles: np.ndarray) -> bytes:
-    """The low six bytes of each number."""
-    return shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed by place value: of small or sorted ones, the high bytes hardly vary."""
+    places = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
+    return len(numbers).to_bytes(8, "little") + (pa.compress(places.tobytes(), codec="zstd", asbytes=True) if len(numbers) else b"")
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view(np.uint64).ravel()
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    places = pa.decompress(data[8:], n * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(width, n).T).view(kind).ravel()
 
 
 def _dealt(docs: DataFrame, text: str, matrix: Matrix, bits: int, frequent: np.ndarray, parts: int) -> DataFrame:
@@ -144,14 +147,14 @@ def _dealt(docs: DataFrame, text: str, matrix: Matrix, bits: int, frequent: np.n
             name = int(np.bitwise_xor.reduce(mixed(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64))).view(np.int64))
             often, places = np.isin(run, known.value[0]), np.zeros(len(run), np.uint64)
             places[often] = known.value[1][np.searchsorted(known.value[0], run[often])]
-            found = [(-1 - name % parts, name, row[often].tobytes(), places[often].tobytes(), None, keys.tobytes(), sizes.tobytes())]
+            found = [(-1 - name % parts, name, _packed(row[often]), _packed(places[often]), None, keys.tobytes(), sizes.tobytes())]
             run, row = run[~often], row[~often]
             order = np.argsort(run, kind="stable")
             run, row = run[order], row[order]
             block = (run >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(run), np.int64)
             value, starts = run << np.uint64(bits) >> np.uint64(16), np.flatnonzero(_changes(block))
             for a, b in zip(starts, np.r_[starts[1:], len(run)], strict=True) if len(run) else ():
-                found.append((int(block[a]), name, row[a:b].tobytes(), _packed(value[a:b]), None, None, None))
+                found.append((int(block[a]), name, _packed(row[a:b]), _packed(value[a:b]), None, None, None))
             yield _batch(found)
 
     return docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(deal, MESSAGE_SCHEMA)
@@ -162,8 +165,9 @@ def _batch(messages: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if k < 2 else pa.binary()) for k, c in enumerate(columns)], MESSAGE)
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].drop_null().to_pylist()), kind)
+def _lists(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    """The unpacked numbers of every message."""
+    return [_unpacked(x, kind) for x in table[name].to_pylist()]
 
 
 def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
@@ -177,8 +181,7 @@ def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
         block = table["block"][0].as_py()
         if block < 0:
             return table
-        rows, shingles = _joined(table, "rows", np.uint16), _unpacked(b"".join(table["shingles"].to_pylist()))
-        lengths = [len(x) // 2 for x in table["rows"].to_pylist()]
+        rows, shingles = _lists(table, "rows", np.uint16), np.concatenate(_lists(table, "shingles", np.uint64))
         order = np.argsort(shingles, kind="stable")
         first = np.flatnonzero(_changes(shingles[order]))
         seen = np.diff(np.r_[first, len(order)])
@@ -186,10 +189,10 @@ def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
         levels[order] = np.repeat(np.where(seen > 1, np.log2(seen).astype(np.uint8), 0), seen)
         shingles = shingles << np.uint64(16) >> np.uint64(bits) | np.uint64(block << 64 - bits if bits else 0)
         found, start = [], 0
-        for name, length in zip(table["slice"].to_pylist(), lengths, strict=True):
-            own = start + np.flatnonzero(levels[start : start + length])
-            found.append((-1 - name % parts, name, rows[own].tobytes(), shingles[own].tobytes(), levels[own].tobytes(), None, None))
-            start += length
+        for name, row in zip(table["slice"].to_pylist(), rows, strict=True):
+            own = np.flatnonzero(levels[start : start + len(row)])
+            found.append((-1 - name % parts, name, _packed(row[own]), _packed(shingles[start + own]), _packed(levels[start + own]), None, None))
+            start += len(row)
         return pa.Table.from_batches([_batch(found)])
 
     def gather(table: pa.Table) -> pa.Table:
@@ -198,9 +201,10 @@ def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
         ends = np.cumsum([0, *[len(tables[k][0]) // 8 for k in range(len(names))]])
         keys = np.frombuffer(b"".join(tables[k][0] for k in range(len(names))), np.int64)
         sizes = np.frombuffer(b"".join(tables[k][1] for k in range(len(names))), np.int32).astype(np.int64)
-        row = _joined(table, "rows", np.uint16) + np.repeat(ends[places], [len(x) // 2 for x in table["rows"].to_pylist()])
-        shingles = _joined(table, "shingles", np.uint64)
-        levels = np.frombuffer(b"".join(b"\xff" * (len(s) // 8) if x is None else x for x, s in zip(table["levels"].to_pylist(), table["shingles"].to_pylist(), strict=True)), np.uint8)
+        rows = _lists(table, "rows", np.uint16)
+        row = np.concatenate(rows) + np.repeat(ends[places], [len(x) for x in rows])
+        shingles = np.concatenate(_lists(table, "shingles", np.uint64))
+        levels = np.concatenate([np.full(len(r), 255, np.uint8) if x is None else _unpacked(x, np.uint8) for x, r in zip(table["levels"].to_pylist(), rows, strict=True)])
         order = np.lexsort((shingles, levels, row))
         row, shingles = row[order], shingles[order]
         new = _changes(row, shingles)
@@ -212,7 +216,7 @@ def _rows(dealt: DataFrame, bits: int, parts: int, percent: int) -> DataFrame:
         keep = np.flatnonzero((head > 0) & (shared >= needed))
         own = [shingles[first[k] : first[k] + shared[k]] for k in keep]
         heads = pa.array([s[:h].view(np.int64) for s, h in zip(own, head[keep], strict=True)], pa.list_(pa.int64()))
-        return pa.Table.from_arrays([pa.array(keys[row[first[keep]]]), pa.array(n[keep]), pa.array([s.tobytes() for s in own], pa.binary()), heads], ["key", "size", "shingles", "head"])
+        return pa.Table.from_arrays([pa.array(keys[row[first[keep]]]), pa.array(n[keep]), pa.array([_packed(s) for s in own], pa.binary()), heads], ["key", "size", "shingles", "head"])
 
     shared = dealt.groupBy("block").applyInArrow(count, MESSAGE_SCHEMA)
     found = shared.groupBy("block").applyInArrow(gather, "key long, size long, shingles binary, head array<long>")
@@ -285,7 +289,7 @@ def _links(rows: DataFrame, percent: int, every: bool) -> DataFrame:
         piece, key, group, size = (table[c].to_numpy() for c in ("piece", "key", "group", "size"))
         ends, sides = np.flatnonzero(_changes(piece)), []
         for start, end in zip(ends, np.r_[ends[1:], len(piece)], strict=True):
-            sets = [np.frombuffer(x, np.uint64) for x in table["shingles"][start:end].to_pylist()]
+            sets = [_unpacked(x, np.uint64) for x in table["shingles"][start:end].to_pylist()]
             a, b = linked(sets, size[start:end], percent)
             if every:
                 apart = group[start + a] != group[start + b]
