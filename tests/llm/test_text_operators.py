@@ -71,6 +71,39 @@ def test_labelers_are_weighed_by_agreement():
     assert pii.expectation_maximisation({}) == {}
 
 
+def _letter(rng):
+    """A made-up sentence with something that looks like personal data, what it is, and whether it is."""
+    n = lambda k: "".join(rng.choices("0123456789", k=k))
+    hexes = ":".join("".join(rng.choices("0123456789abcdef", k=4)) for _ in range(7))
+    area, name = f"{rng.randint(2, 9)}{n(2)}", rng.choice(["ann", "bo.lee", "c_d", "eve7"])
+    card = rng.choice("45") + rng.choice("12345") + n(12)
+    return rng.choice([
+        (rng.choice(["please write to ", "my email is ", "so "]), f"{name} [at] mail{n(1)} [dot] {rng.choice(['org', 'com', 'de'])}", True),
+        (rng.choice(["call me at ", "my phone is ", "mobile: "]), f"{area}-{n(3)}-{n(4)}", True),
+        (rng.choice(["call ", "tel. "]), f"({area}) {n(3)}-{n(4)}", True),
+        (rng.choice(["login from ", "client ", "it was "]), f"2{n(3)}:{hexes}", True),
+        (rng.choice(["my visa card ", "charged to card "]), card, True),
+        (rng.choice(["order no. ", "part ", "serial "]), f"{rng.randint(0, 1)}{n(2)}-{n(4)}-{n(3)}", False),
+        (rng.choice(["tracking number ", "batch ", "item "]), rng.choice("0789") + n(13), False),
+        (rng.choice(["hash ", "key "]), f"0{n(3)}:" + ":".join(n(4) for _ in range(7)), False),
+        (rng.choice(["look ", "meet "]), f"{name} [at] x.{rng.choice(['noon', 'dawn'])}", False),
+    ])
+
+
+def test_added_personal_data(spark):
+    """Trained without labels on one half of made-up sentences, checked with labels on the other."""
+    rng = random.Random(5)
+    letters = [_letter(rng) for _ in range(4000)]
+    strict = ["mail a.b@mail.org now", "call +1 (234) 555-0199 today", "login from 10.1.2.3 again", "my visa card 4111 1111 1111 1111 is"]
+    docs = spark.createDataFrame([(i, f"Well, {a}{b} it says.", "s") for i, (a, b, _) in enumerate(letters)] + [(-1 - i, strict[i % 4], "s") for i in range(400)], SCHEMA)
+    model = pii.train(docs.where("doc_id % 2 = 0 or doc_id < 0"))
+    found = {r["doc_id"]: [s["value"] for s in r["pii"]] for r in pii.find(docs.where("doc_id % 2 = 1 and doc_id >= 0"), model).collect()}
+    hits = [(found[i] == [b], bool(found[i]), personal, b) for i, (_, b, personal) in enumerate(letters) if i % 2]
+    assert sum(h for h, _, p, _ in hits if p) >= 0.9 * sum(p for _, _, p, _ in hits)
+    assert sum(p for _, any_, p, _ in hits if any_) >= 0.95 * sum(any_ for _, any_, _, _ in hits)
+    assert {k for k in pii.KINDS if any(f"{k}:" in f for f in model)} == set(pii.KINDS)
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([("ü call +1 (234) 555-0199 or a@b.example now",), ("nothing",), (None,)], "text string")
     got = pii.find(df, model={}).select(pii.redacted(F.col("text"), F.col("pii"))).collect()

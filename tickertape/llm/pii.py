@@ -2,11 +2,12 @@
 
 Strict patterns find the sure spans; they always stay. Looser patterns propose
 more: spelled-out e-mail addresses, phone numbers without a country code, IPv6
-addresses. On every proposal, labelers vote personal (1), not personal (-1) or
-nothing (0): the strict patterns, a gazetteer of top-level domains, and the words
-in front. Expectation-maximisation over the counts of vote patterns estimates
-each labeler's reliability; a naive Bayes classifier trained on the resulting
-probabilities judges the proposals by their shape.
+addresses, card numbers of other lengths or with a wrong digit. On every span three
+labelers vote personal (1), not personal (-1) or nothing (0): one on its form (check digits,
+group lengths), one by a gazetteer (top-level domains, card issuers, assigned
+address blocks, area codes) and one on the words in front. Expectation-maximisation over
+the counts of vote patterns estimates how reliable each is on each kind. A naive Bayes
+classifier trained on the resulting probabilities then judges the proposals.
 """
 
 from __future__ import annotations
@@ -39,11 +40,35 @@ LOOSE = {
 HINTS = {"email": r"[(\[]at[)\]]", "ip": "[0-9A-Fa-f]:[0-9A-Fa-f]", "phone": r"[0-9][)\x20.-]\x20?[0-9]"}
 
 # Common top-level domains.
-TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "it", "nl", "eu", "ch", "at", "us", "ca", "au", "jp")
-CUES = r"(?i)\b(?:e-?mail|mail|contact|write|phone|tel|telephone|call|mobile|cell|fax|reach|ip|address|host|client)\b[^0-9A-Za-z]*(?:\w+[^0-9A-Za-z]*){0,2}$"
-COUNTER_CUES = r"(?i)\b(?:isbn|issn|version|invoice|order|total|page|pages|section|chapter|no|number|id|ref)\b[^0-9A-Za-z]*$"
+TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "it", "nl", "eu", "ch", "at", "us", "ca", "au", "jp", "example")
+# Per kind, how values begin (e-mail: end) that someone can have been given: domains; address blocks open to
+# hosts; card issuers' prefixes; area codes, which have no leading 0 or 1 besides the trunk prefix.
+GIVEN = {
+    "email": rf"(?i)[.\x20)\]](?:{'|'.join(TOP_LEVEL_DOMAINS)})$",
+    "ip": r"^(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])\.|^(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):",
+    "card": r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6[0245])",
+    "phone": r"^(?:\+|\(?0?[2-9])",
+}
+# The form that values of a kind are written in; cards are told by their check digit instead.
+FORMS = {
+    "email": r"^[A-Za-z0-9][A-Za-z0-9._%+-]*(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{2,}",
+    "ip": r"\.|[A-Fa-f].*:|:.*[A-Fa-f]",
+    "phone": r"^\+|^\(|[\x20.-][0-9]{4}$",
+}
+_BEHIND = r"\b[^0-9A-Za-z]*(?:\w+[^0-9A-Za-z]*){0,2}$"
+# Words in front that speak for a kind, and those that speak for some other number or name.
+CUES = {
+    "email": r"(?i)\b(?:e-?mail|mail|contact|write|reach|ask)" + _BEHIND,
+    "ip": r"(?i)\b(?:ip|ipv[46]|address|host|client|from|login|user)" + _BEHIND,
+    "card": r"(?i)\b(?:card|credit|debit|visa|mastercard|amex|pay|paid|charged?)" + _BEHIND,
+    "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|reach|ring|dial)" + _BEHIND,
+}
+COUNTER_CUES = r"(?i)\b(?:isbn|issn|version|invoice|order|total|pages?|section|chapter|no|number|id|ref|part|serial|item|batch|tracking|hash|key)\b[^0-9A-Za-z]*$"
 
 ROUNDS = 50
+# What is assumed before the data speak: how often the labelers for form, gazetteer and words in front are right, and the
+# share of all votes that this is worth, with a least number.
+RIGHT, PRIOR_SHARE, PRIOR_VOTES = (0.8, 0.8, 0.95), 0.2, 20.0
 # Characters of a text that are looked through for one place.
 PAGE = 1000
 THRESHOLD = 0.9
@@ -70,83 +95,98 @@ def _proposals(docs: DataFrame, text: str) -> DataFrame:
              for k, p in STRICT.items()]
     found += [F.when(t.rlike(HINTS[k]), matches(t, p)).otherwise(F.array().cast("array<string>")).alias(f"loose_{k}") for k, p in LOOSE.items()]
     df = df.select("row", "text", *found)
-    strict = [F.filter(spans(t, F.col(f"strict_{k}"), p, k), _valid).alias(k) for k, p in STRICT.items()]
+    every = [spans(t, F.col(f"strict_{k}"), p, k).alias(k) for k, p in STRICT.items()]
     loose = F.concat(*[spans(t, F.col(f"loose_{k}"), p, k) for k, p in LOOSE.items()])
-    df = df.select("row", "text", *strict, loose.alias("loose"))
+    df = df.select("row", "text", computed(*every, loose.alias("loose")))
+    numbers = F.filter("card", lambda s: ~_valid(s) & F.length(digits(s["value"])).between(13, 19))
+    strict = [F.filter(k, _valid).alias(k) for k in KINDS]
+    df = df.select("row", "text", *strict, F.concat("loose", numbers).alias("loose"))
     return df.select("row", "text", *KINDS, apart(F.col("loose"), F.concat(*KINDS)).alias("proposed"))
 
 
-def _votes(span: Column, strict: bool) -> list[Column]:
-    """The labelers: strict pattern, gazetteer, words in front."""
-    domain = F.lower(F.regexp_extract(span["value"], r"([A-Za-z]+)$", 1))
+def _by_kind(span: Column, choices: dict[str, Column]) -> Column:
+    """The choice for the kind of a span."""
+    out = F
+    for kind, choice in choices.items():
+        out = out.when(span["kind"] == kind, choice)
+    return out
+
+
+def _votes(span: Column) -> list[Column]:
+    """The labelers: form, gazetteer, words in front."""
+    vote = lambda holds: F.when(holds, 1).otherwise(-1)
+    form = {k: vote(span["value"].rlike(p)) for k, p in FORMS.items()} | {"card": vote(passes_luhn(digits(span["value"])))}
+    cue = _by_kind(span, {k: span["before"].rlike(p) for k, p in CUES.items()})
     return [
-        F.lit(1 if strict else 0),
-        F.when(span["kind"] != "email", 0).when(domain.isin(*TOP_LEVEL_DOMAINS), 1).otherwise(-1),
-        F.when(span["before"].rlike(COUNTER_CUES), -1).when(span["before"].rlike(CUES), 1).otherwise(0),
+        _by_kind(span, form),
+        _by_kind(span, {k: vote(span["value"].rlike(p)) for k, p in GIVEN.items()}),
+        F.when(span["before"].rlike(COUNTER_CUES), -1).when(cue, 1).otherwise(0),
     ]
 
 
 def _features(span: Column) -> list[Column]:
-    """A few coarse values each, so that all combinations can be counted."""
-    n = F.length(digits(span["value"]))
-    return [
-        span["kind"],
-        F.concat(F.lit("digits:"), F.least(F.floor(n / 3), F.lit(5)).cast("string")),
-        F.concat(F.lit("cue:"), F.when(span["before"].rlike(COUNTER_CUES), "against").when(span["before"].rlike(CUES), "for").otherwise("none")),
-        F.concat(F.lit("marks:"), F.when(span["value"].rlike(r"[()\[\]]"), "brackets").when(span["value"].contains(":"), "colons").otherwise("plain")),
-    ]
+    """A few coarse values each, so that all combinations can be counted: what the labelers go by, and the number of digits."""
+    named = [F.concat_ws(":", span["kind"], F.lit(name), vote) for name, vote in zip(("form", "given", "cue"), _votes(span), strict=True)]
+    return [span["kind"], *named, F.concat_ws(":", span["kind"], F.lit("digits"), F.least(F.floor(F.length(digits(span["value"])) / 3), F.lit(6)))]
 
 
 def expectation_maximisation(counts: dict[tuple[int, ...], float], rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
     """The probability of each vote pattern to be personal data.
 
-    The model holds, per class and labeler, how often the labeler votes 1, -1 or
-    0, with one added count; it starts from the majority of the votes.
+    The model holds, per class and labeler, how often its votes are 1 rather than -1; a
+    labeler that does not vote says nothing. `RIGHT` holds what they start from.
     """
     if not counts:
         return {}
-    belief = {v: 1 / (1 + math.exp(-2.0 * sum(v))) for v in counts}
-    width = len(next(iter(counts)))
+    prior = [[1 - r for r in RIGHT], list(RIGHT)]
+    share, yes, worth = 0.5, [list(p) for p in prior], max(PRIOR_VOTES, PRIOR_SHARE * sum(counts.values()))
+    belief: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
-        size = [1.0, 1.0]
-        tables = [[defaultdict(lambda: 1.0) for _ in range(width)] for _ in (0, 1)]
-        for votes, n in sorted(counts.items()):
-            for k, p in ((1, belief[votes]), (0, 1 - belief[votes])):
-                size[k] += n * p
-                for j, v in enumerate(votes):
-                    tables[k][j][v] += n * p
         for votes in counts:
-            odds = math.log(size[1] / size[0]) + sum(
-                math.log(tables[1][j][v] / (size[1] + 2)) - math.log(tables[0][j][v] / (size[0] + 2)) for j, v in enumerate(votes))
+            odds = math.log(share / (1 - share))
+            for j, v in enumerate(votes):
+                if v:
+                    odds += math.log(yes[1][j] / yes[0][j]) if v > 0 else math.log((1 - yes[1][j]) / (1 - yes[0][j]))
             belief[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+        weight = lambda votes, k: counts[votes] * (belief[votes] if k else 1 - belief[votes])
+        share = (sum(weight(v, 1) for v in sorted(counts)) + 1) / (sum(counts.values()) + 2)
+        for k in (0, 1):
+            for j in range(len(RIGHT)):
+                cast = [v for v in sorted(counts) if v[j]]
+                yes[k][j] = (sum(weight(v, k) for v in cast if v[j] > 0) + worth * prior[k][j]) / (sum(weight(v, k) for v in cast) + worth)
     return belief
 
 
 def train(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """Log-odds per feature value, and `""` for the prior, from all strict spans and proposals of the documents.
+    """Log-odds per feature value, from all strict spans and proposals of the documents.
 
-    Spans are counted per combination of votes and features by Spark. There are
+    Spans are counted per combination of kind, votes and features by Spark. There are
     at most a few thousand combinations, whatever the input, so the counts fit
     on one machine. Without any span the model is empty.
     """
     df = _proposals(docs, text)
-    one = lambda s, strict: F.struct(F.array(*_votes(s, strict)).alias("votes"), F.array(*_features(s)).alias("features"))
-    seen = F.concat(F.transform(F.concat(*KINDS), lambda s: one(s, True)), F.transform("proposed", lambda s: one(s, False)))
-    rows = df.select(F.explode(seen).alias("s")).groupBy("s.votes", "s.features").agg(F.count("*").alias("n")).collect()
-    counts: dict[tuple[int, ...], float] = defaultdict(float)
-    for r in rows:
-        counts[tuple(r["votes"])] += r["n"]
-    belief = expectation_maximisation(counts)
-    yes, no, total = defaultdict(lambda: 1.0), defaultdict(lambda: 1.0), [1.0, 1.0]
-    for r in rows:
-        p = belief[tuple(r["votes"])]
-        total[0] += r["n"] * (1 - p)
-        total[1] += r["n"] * p
-        for f in r["features"]:
-            yes[f] += r["n"] * p
-            no[f] += r["n"] * (1 - p)
-    model = {f: math.log(yes[f] / total[1]) - math.log(no[f] / total[0]) for f in sorted({*yes, *no})}
-    return model | {"": math.log(total[1] / total[0])} if rows else {}
+    one = lambda s: F.struct(s["kind"].alias("kind"), F.array(*_votes(s)).alias("votes"), F.array(*_features(s)).alias("features"))
+    seen = F.transform(F.concat(*KINDS, "proposed"), one)
+    rows = df.select(F.explode(seen).alias("s")).groupBy("s.kind", "s.votes", "s.features").agg(F.count("*").alias("n")).collect()
+    model: dict[str, float] = {}
+    for kind in KINDS:
+        own = [r for r in rows if r["kind"] == kind]
+        counts: dict[tuple[int, ...], float] = defaultdict(float)
+        for r in own:
+            counts[tuple(r["votes"])] += r["n"]
+        belief = expectation_maximisation(counts)
+        yes, no, total = defaultdict(lambda: 1.0), defaultdict(lambda: 1.0), [2.0, 2.0]
+        for r in own:
+            p = belief[tuple(r["votes"])]
+            total[0] += r["n"] * (1 - p)
+            total[1] += r["n"] * p
+            for f in r["features"][1:]:
+                yes[f] += r["n"] * p
+                no[f] += r["n"] * (1 - p)
+        model |= {f: math.log(yes[f] / total[1]) - math.log(no[f] / total[0]) for f in sorted(yes)}
+        if own:
+            model[kind] = math.log(total[1] / total[0])
+    return model
 
 
 def find(docs: DataFrame, model: dict[str, float] | None = None, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -160,9 +200,9 @@ def find(docs: DataFrame, model: dict[str, float] | None = None, text: str = "te
     model = train(docs, text) if model is None else model
     df = _proposals(docs, text).drop("text")
     if model:
-        weights = F.create_map(*[F.lit(x) for f, w in model.items() if f for x in (f, w)])
+        weights = F.create_map(*[F.lit(x) for pair in model.items() for x in pair])
         needed = math.log(threshold / (1 - threshold))
-        odds = lambda s: F.aggregate(F.array(*_features(s)), F.lit(model[""]), lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
+        odds = lambda s: F.aggregate(F.array(*_features(s)), F.lit(0.0), lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
         accepted = F.filter("proposed", lambda s: odds(s) >= needed)
     else:
         accepted = F.array().cast(NO_SPANS)
