@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import scoring_text
-from ..operators import changes, ingest, maintenance, mentions, model, panel, prices, returns, sentiment, stats, tagging, walk_forward
+from ..operators import changes, ingest, maintenance, mentions, model, panel, prices, regression, returns, sentiment, stats, tagging, walk_forward
 from ..session import new_run_dir
 from ..sources import dictionary as dictionary_source
 from ..sources import feeds
@@ -575,6 +575,16 @@ def comentioned_tickers(spark, tables_dir):
     return mentions.comentioned_tickers(_t(spark, tables_dir, "articles"), returns_only)
 
 
+def peer_news_spillover(spark, tables_dir):
+    """Which tickers' news moves the prices of tickers often named with them, on days when those have no news."""
+    return mentions.peer_news_spillover(_t(spark, tables_dir, "articles"), build_ticker_day_panel(spark, tables_dir))
+
+
+def news_return_regression(spark, tables_dir):
+    """Whether the tone and amount of news predict the next return beside recent returns, volatility and volume."""
+    return regression.news_return_regression(build_ticker_day_panel(spark, tables_dir))
+
+
 def word_return_effects(spark, tables_dir):
     """Which words in the news precede unusual next-day returns, beside their value in the lexicon."""
     rows = build_ticker_day_panel(spark, tables_dir)
