@@ -120,3 +120,11 @@ def test_one_deficient_price_file_is_refused(spark, sf0001, tmp_path, job):
     bars.where("ticker >= 'M'").drop("volume").coalesce(1).write.mode("append").parquet(os.path.join(tmp_path, "price_bars.parquet"))
     with pytest.raises(Exception, match="volume"):
         job(spark, str(tmp_path)).count()
+
+
+def test_a_saved_dataset_is_published_without_another_copy(spark, tmp_path):
+    versions = DatasetVersions(spark, f"{tmp_path}/store")
+    saved = versions.save("a", spark.range(3))
+    assert "a" not in versions
+    versions.publish({"b": saved.where("id > 0")})
+    assert versions.load("a").inputFiles() == saved.inputFiles() and versions.load("b").count() == 2
