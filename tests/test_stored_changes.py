@@ -10,7 +10,7 @@ import pytest
 from tickertape import schemas
 from tickertape.operators import tagging
 from tickertape.plans import jobs
-from tickertape.sources.store import AppendOnlyTable
+from tickertape.sources.store import AppendOnlyTable, ReplacedRows
 from tickertape.sources.tables import read_table
 
 
@@ -32,3 +32,11 @@ def test_counts_are_reported(spark, sf0001, caplog, job, others):
     counts = {k: int(n) for k, n in re.findall(r"(\w+)=(\d+)", caplog.messages[-1])}
     rows = result.where("changed").count() if "changed" in result.columns else result.count()
     assert counts.get("inserted", counts.get("updated")) == rows and counts[others] > 0
+
+
+def test_the_rows_of_a_single_batch_are_read_without_a_join(spark, tmp_path):
+    rows = ReplacedRows(spark, f"{tmp_path}/rows", "k bigint, v string", "k")
+    rows.replace(spark.range(3), spark.createDataFrame([(0, "a"), (1, "b")], "k bigint, v string"), 0)
+    assert "Join" not in rows.read()._jdf.queryExecution().optimizedPlan().toString()
+    rows.replace(spark.range(1), spark.createDataFrame([], "k bigint, v string"), 1)
+    assert [tuple(r) for r in rows.read().collect()] == [(1, "b")]
